@@ -12,7 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.plans import analyses
+from reelstats.plans import (
+    analyses,
+    batch,
+    breakdowns,
+    catalogue,
+    distributions,
+    quality,
+    rankings,
+    reports,
+    trends,
+)
+from reelstats.session import run_dir
+from reelstats.sources.landing import bad_lines, good_lines, parse_rating_lines
 from reelstats.sources.tables import load_tables
 
 
@@ -49,3 +61,278 @@ def occupation_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def yearly_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return analyses.yearly_rating_stats(t.ratings)
+
+
+# Breakdowns by two attributes and profiles.
+
+
+def genre_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return breakdowns.genre_year_stats(t.ratings, t.movies)
+
+
+def occupation_genre_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return breakdowns.occupation_genre_stats(t.ratings, t.users, t.occupations, t.movies)
+
+
+def gender_genre_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return breakdowns.gender_genre_stats(t.ratings, t.users, t.movies)
+
+
+def age_group_genre_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return breakdowns.age_group_genre_stats(t.ratings, t.users, t.movies)
+
+
+def genre_gender_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return breakdowns.genre_gender_pivot(t.ratings, t.users, t.movies)
+
+
+def movie_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return breakdowns.movie_year_stats(t.ratings)
+
+
+def monthly_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return breakdowns.monthly_rating_stats(t.ratings)
+
+
+def user_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return breakdowns.user_genre_profile(t.ratings, t.movies)
+
+
+def release_year_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return breakdowns.release_year_rating_stats(t.ratings, t.movies)
+
+
+def demographic_rating_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return breakdowns.demographic_rating_cube(t.ratings, t.users, t.occupations)
+
+
+def gender_rating_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return breakdowns.gender_rating_gap(t.ratings, t.users, t.movies)
+
+
+def user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return breakdowns.user_rating_stats(t.ratings)
+
+
+# Rankings and scores.
+
+
+def movies_with_min_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return rankings.movies_with_min_ratings(t.ratings)
+
+
+def top_movies_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return rankings.top_movies_per_genre(t.ratings, t.movies)
+
+
+def top_movies_per_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return rankings.top_movies_per_age_group(t.ratings, t.users, t.movies)
+
+
+def top_movies_per_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return rankings.top_movies_per_gender(t.ratings, t.users, t.movies)
+
+
+def top_movies_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return rankings.top_movies_per_year(t.ratings)
+
+
+def weighted_movie_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return rankings.weighted_movie_score(t.ratings)
+
+
+# Time series.
+
+
+def monthly_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return trends.monthly_moving_average(t.ratings)
+
+
+def movie_cumulative_yearly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return trends.movie_cumulative_yearly_counts(t.ratings)
+
+
+# Distributions, quantiles and estimates.
+
+
+def movie_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return distributions.movie_rating_histogram(t.ratings)
+
+
+def rating_value_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return distributions.rating_value_distribution(t.ratings)
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return distributions.approx_distinct_raters_per_movie(t.ratings)
+
+
+def approx_distinct_users_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return distributions.approx_distinct_users_per_year(t.ratings)
+
+
+def approx_median_rating_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return distributions.approx_median_rating_per_genre(t.ratings, t.movies)
+
+
+def approx_rating_quantiles_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return distributions.approx_rating_quantiles_per_movie(t.ratings)
+
+
+def approx_top_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return distributions.approx_top_movies(t.ratings)
+
+
+# Dimensions and catalogue.
+
+
+def users_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalogue.users_current(load_tables(spark, tables_dir).users)
+
+
+def occupations_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalogue.occupations_current(load_tables(spark, tables_dir).occupations)
+
+
+def user_occupation_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return catalogue.user_occupation_lookup(t.users, t.occupations)
+
+
+def movie_genre_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalogue.movie_genre_bridge(load_tables(spark, tables_dir).movies)
+
+
+def genre_cooccurrence_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalogue.genre_cooccurrence_stats(load_tables(spark, tables_dir).movies)
+
+
+def conflicting_movie_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalogue.conflicting_movie_ids(load_tables(spark, tables_dir).movies)
+
+
+def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return catalogue.unrated_movies(t.ratings, t.movies)
+
+
+def enriched_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the enriched rating table to a new run folder and return it."""
+    t = load_tables(spark, tables_dir)
+    folder = run_dir(spark, "enriched_ratings")
+    return batch.write_enriched_ratings(spark, t.ratings, t.users, t.occupations, folder)
+
+
+# Data quality.
+
+
+def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return quality.orphan_ratings(t.ratings, t.movies, t.users)
+
+
+def repeat_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeat_ratings(load_tables(spark, tables_dir).ratings)
+
+
+def ratings_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return quality.ratings_quality_summary(t.ratings, t.movies, t.users)
+
+
+def late_rating_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_rating_audit(load_tables(spark, tables_dir).ratings)
+
+
+def latest_user_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.latest_user_movie_ratings(load_tables(spark, tables_dir).ratings)
+
+
+# Reports.
+
+
+def movie_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return reports.movie_rating_report(t.ratings, t.movies)
+
+
+def top_movie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return reports.top_movie_report(t.ratings, t.movies)
+
+
+def genre_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return reports.genre_rating_report(t.ratings, t.movies)
+
+
+def movie_gender_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return reports.movie_gender_report(t.ratings, t.users, t.movies)
+
+
+def movie_age_group_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return reports.movie_age_group_report(t.ratings, t.users, t.movies)
+
+
+def occupation_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return reports.occupation_rating_report(t.ratings, t.users, t.occupations)
+
+
+def yearly_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.yearly_rating_report(load_tables(spark, tables_dir).ratings)
+
+
+# Jobs that write.
+
+
+def rating_analyses_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the seven analyses into a new run folder; rows written per analysis."""
+    t = load_tables(spark, tables_dir)
+    folder = run_dir(spark, "rating_analyses")
+    return batch.run_rating_analyses(spark, t.ratings, t.movies, t.users, t.occupations, folder)
+
+
+def ratings_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export ratings partitioned by rating year into a new run folder; rows per partition."""
+    t = load_tables(spark, tables_dir)
+    return batch.export_ratings_by_year(spark, t.ratings, run_dir(spark, "ratings_by_year"))
+
+
+def rating_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed good landed lines, one per (file, line number)."""
+    return good_lines(parse_rating_lines(load_tables(spark, tables_dir).rating_lines))
+
+
+def rating_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines that fail parsing, with the first rule each breaks."""
+    return bad_lines(parse_rating_lines(load_tables(spark, tables_dir).rating_lines))
