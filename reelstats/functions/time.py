@@ -20,17 +20,20 @@ MAX_EVENT_SECOND = 253402300799
 SECONDS_PER_DAY = 86400
 UNKNOWN = "unknown"
 
-_INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def event_second(ts: Column | str) -> Column:
-    """Unix seconds of a readable ``ts``, else null."""
-    digits = F.regexp_extract(_col(ts), _INTEGER_TEXT, 1)
-    secs = digits.try_cast("bigint")
+    """Unix seconds of a readable ``ts``, else null.
+
+    Spark's cast from text to a 64-bit integer ignores surrounding white space,
+    accepts one leading sign and rejects anything but decimal digits (no
+    fraction, exponent or digit separators) and values beyond 64 bits, which is
+    exactly the readable form; the range check then bounds it to years 1-9999.
+    """
+    secs = _col(ts).try_cast("bigint")
     return F.when(secs.between(MIN_EVENT_SECOND, MAX_EVENT_SECOND), secs)
 
 
