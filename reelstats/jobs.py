@@ -24,6 +24,8 @@ from reelstats.plans import (
     trends,
 )
 from reelstats.session import run_dir
+from reelstats.streaming import ingest as stream_ingest
+from reelstats.streaming import running
 from reelstats.sources.landing import bad_lines, good_lines, parse_rating_lines
 from reelstats.sources.tables import load_tables
 
@@ -336,3 +338,94 @@ def rating_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines that fail parsing, with the first rule each breaks."""
     return bad_lines(parse_rating_lines(load_tables(spark, tables_dir).rating_lines))
+
+
+# Streams.  Each job streams the table's files once to completion
+# (``availableNow``) into a new run folder and returns the current result;
+# in production the same ``start_*`` calls run with a processing-time trigger.
+
+
+def _stream_path(tables_dir: str, name: str) -> str:
+    """A glob naming exactly one table, usable as a stream source for a file or a folder."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def _run_change_log(spark: SparkSession, name: str, state: DataFrame, keys: list[str]) -> DataFrame:
+    folder = run_dir(spark, name)
+    query = running.start_change_log(
+        state, f"{folder}/changes", f"{folder}/checkpoint", available_now=True
+    )
+    query.awaitTermination()
+    return running.current_state(spark, f"{folder}/changes", keys)
+
+
+def streaming_rating_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = run_dir(spark, "streaming_rating_ingest")
+    lines = stream_ingest.rating_line_stream(spark, _stream_path(tables_dir, "rating_lines"))
+    query = stream_ingest.start_line_ingest(
+        spark,
+        lines,
+        f"{folder}/ratings",
+        f"{folder}/quarantine",
+        f"{folder}/checkpoint",
+        available_now=True,
+    )
+    query.awaitTermination()
+    return stream_ingest.ingested(spark, f"{folder}/ratings")
+
+
+def streaming_movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ratings = running.rating_stream(spark, _stream_path(tables_dir, "ratings"))
+    state = _run_change_log(
+        spark, "streaming_movie_rating_stats", running.movie_state_stream(ratings), ["movie_id"]
+    )
+    return running.finished(state, ["movie_id"])
+
+
+def streaming_yearly_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ratings = running.rating_stream(spark, _stream_path(tables_dir, "ratings"))
+    state = _run_change_log(
+        spark, "streaming_yearly_rating_stats", running.yearly_state_stream(ratings), ["rating_year"]
+    )
+    return running.finished(state, ["rating_year"])
+
+
+def streaming_genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    ratings = running.rating_stream(spark, _stream_path(tables_dir, "ratings"))
+    state = _run_change_log(
+        spark,
+        "streaming_genre_rating_stats",
+        running.genre_state_stream(ratings, t.movies),
+        ["genre"],
+    )
+    return running.finished(state, ["genre"])
+
+
+def streaming_occupation_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    ratings = running.rating_stream(spark, _stream_path(tables_dir, "ratings"))
+    state = _run_change_log(
+        spark,
+        "streaming_occupation_rating_stats",
+        running.occupation_state_stream(ratings, t.users, t.occupations),
+        ["occupation"],
+    )
+    return running.finished(state, ["occupation"])
+
+
+def streaming_daily_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ratings = running.rating_stream(spark, _stream_path(tables_dir, "ratings"))
+    state = _run_change_log(
+        spark, "streaming_daily_rating_counts", running.daily_state_stream(ratings), ["rating_day"]
+    )
+    return running.finished(state, ["rating_day"])
+
+
+def streaming_top_rated_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    ratings = running.rating_stream(spark, _stream_path(tables_dir, "ratings"))
+    state = _run_change_log(
+        spark, "streaming_top_rated_movie", running.movie_state_stream(ratings), ["movie_id"]
+    )
+    return running.top_rated_from_state(state, t.movies)

@@ -16,6 +16,14 @@ from reelstats.functions.time import rating_year
 from reelstats.plans import analyses, reports
 from reelstats.plans.catalogue import enriched_ratings
 from reelstats.sources.landing import bad_lines, good_lines, parse_rating_lines
+from reelstats.sources.sinks import (
+    INGESTED_COLUMNS,
+    INGESTED_SCHEMA,
+    QUARANTINE_COLUMNS,
+    QUARANTINE_SCHEMA,
+    append_new_keys,
+    read_keyed,
+)
 from reelstats.sources.tables import RATINGS_SCHEMA
 
 # Sort order of each analysis's rows as (column, descending), restored when a
@@ -117,32 +125,13 @@ def ingest_rating_lines(
     """Append newly landed lines to a typed ratings table and a quarantine, idempotently.
 
     Lines already present in the targets (same file and line number) are left
-    out by an anti-join on those keys, so re-running over the same landing
-    files, or after a stop, adds no line twice.  Both targets are plain
-    parquet folders, created on first use.
+    out, so re-running over the same landing files, or after a stop, adds no
+    line twice.  Returns both targets as they stand afterwards.
     """
     parsed = parse_rating_lines(lines)
-    results = []
-    for rows, folder, schema in (
-        (good_lines(parsed), ratings_folder,
-         "file_name STRING, line_no BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts STRING"),
-        (bad_lines(parsed), quarantine_folder,
-         "file_name STRING, line_no BIGINT, line STRING, reason STRING"),
-    ):
-        existing = _existing(spark, folder, schema)
-        fresh = rows
-        if existing is not None:
-            fresh = rows.join(existing.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        fresh.write.mode("append").parquet(folder)
-        results.append(spark.read.schema(schema).parquet(folder))
-    return results[0], results[1]
-
-
-def _existing(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except Exception as exc:  # the folder does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
+    append_new_keys(spark, good_lines(parsed), ratings_folder, INGESTED_SCHEMA)
+    append_new_keys(spark, bad_lines(parsed), quarantine_folder, QUARANTINE_SCHEMA)
+    return (
+        read_keyed(spark, ratings_folder, INGESTED_SCHEMA).select(*INGESTED_COLUMNS),
+        read_keyed(spark, quarantine_folder, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS),
+    )
