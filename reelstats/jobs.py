@@ -18,6 +18,7 @@ from reelstats.plans import (
     breakdowns,
     catalogue,
     distributions,
+    modeling,
     quality,
     rankings,
     reports,
@@ -429,3 +430,25 @@ def streaming_top_rated_movie(spark: SparkSession, tables_dir: str) -> DataFrame
         spark, "streaming_top_rated_movie", running.movie_state_stream(ratings), ["movie_id"]
     )
     return running.top_rated_from_state(state, t.movies)
+
+
+# Models.
+
+
+def rating_baseline_biases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modeling.rating_baseline_biases(load_tables(spark, tables_dir).ratings)
+
+
+def als_user_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return modeling.als_user_recommendations(t.ratings, t.movies)
+
+
+def user_taste_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return modeling.user_taste_clusters(t.ratings, t.movies)
+
+
+def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return modeling.rating_prediction_model(t.ratings, t.users, t.movies, t.occupations)
