@@ -22,6 +22,7 @@ from reelstats.plans import (
     quality,
     rankings,
     reports,
+    steps,
     trends,
 )
 from reelstats.session import run_dir
@@ -452,3 +453,94 @@ def user_taste_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return modeling.rating_prediction_model(t.ratings, t.users, t.movies, t.occupations)
+
+
+# Single steps of the analyses, each over the tables.
+
+
+def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.project_columns(load_tables(spark, tables_dir).ratings)
+
+
+def filter_min_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.filter_min_ratings(steps.mean_by_key(load_tables(spark, tables_dir).ratings))
+
+
+def join_movie_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return steps.join_movie_titles(t.ratings, t.movies)
+
+
+def join_movie_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return steps.join_movie_genres(t.ratings, t.movies)
+
+
+def join_user_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return steps.join_user_attributes(t.ratings, t.users)
+
+
+def lookup_occupation_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return steps.lookup_occupation_name(t.users, t.occupations)
+
+
+def lookup_rating_occupation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return steps.lookup_rating_occupation(t.ratings, t.users, t.occupations)
+
+
+def sum_count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.sum_count_by_key(load_tables(spark, tables_dir).ratings)
+
+
+def sum_count_by_composite_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return steps.sum_count_by_composite_key(t.ratings, t.users)
+
+
+def mean_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.mean_by_key(load_tables(spark, tables_dir).ratings)
+
+
+def sort_by_average_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return steps.sort_by_average_desc(t.ratings, t.movies)
+
+
+def sort_by_key_asc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.sort_by_key_asc(load_tables(spark, tables_dir).ratings)
+
+
+def top1_by_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return steps.top1_by_average(t.ratings, t.movies)
+
+
+def split_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.split_genres(load_tables(spark, tables_dir).movies)
+
+
+def explode_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.explode_genres(load_tables(spark, tables_dir).movies)
+
+
+def age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.age_group(load_tables(spark, tables_dir).users)
+
+
+def epoch_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.epoch_year(load_tables(spark, tables_dir).ratings)
+
+
+def gender_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.gender_label(load_tables(spark, tables_dir).users)
+
+
+def truncate_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.truncate_title(load_tables(spark, tables_dir).movies)
+
+
+def format_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return steps.format_average(load_tables(spark, tables_dir).ratings)

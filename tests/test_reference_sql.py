@@ -72,6 +72,7 @@ COLUMNS = {
 }
 
 ORDERED = {
+    "sort_by_average_desc",
     "genre_rating_report",
     "occupation_rating_report",
     "yearly_rating_report",
