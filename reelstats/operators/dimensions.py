@@ -23,9 +23,14 @@ def latest_by(
 ) -> DataFrame:
     """One row per ``key``: the row with the largest ``order``, columns unchanged.
 
-    Rows that tie on ``order`` must be copies of each other.
+    Rows that tie on ``order`` must be copies of each other.  Only ``columns``
+    are carried, so the scan reads only them; a single fixed-width column keeps
+    the aggregate a hash aggregate.
     """
     columns = list(columns) if columns is not None else [c for c in df.columns if c != key]
+    if len(columns) == 1:
+        (only,) = columns
+        return df.groupBy(key).agg(F.max_by(F.col(only), F.col(order)).alias(only))
     return (
         df.groupBy(key)
         .agg(F.max_by(F.struct(*columns), F.col(order)).alias(LATEST))
@@ -45,7 +50,7 @@ def occupations_current(occupations: DataFrame) -> DataFrame:
 
 def occupation_names(occupations: DataFrame) -> DataFrame:
     """``occupation_id -> occupation`` from the latest line of each code, broadcast when bounded."""
-    names = occupations_current(occupations).select("occupation_id", "occupation")
+    names = latest_by(occupations, "occupation_id", columns=["occupation"])
     return bounded_broadcast(names)
 
 
@@ -57,7 +62,7 @@ def name_occupation(occupation_id: str = "occupation_id", name: str = "occupatio
 
 def user_occupation_lookup(users: DataFrame, occupations: DataFrame) -> DataFrame:
     """Each user's current occupation code and its current name."""
-    current = users_current(users).select("user_id", "occupation_id")
+    current = latest_by(users, "user_id", columns=["occupation_id"])
     return current.join(occupation_names(occupations), "occupation_id", "left").select(
         "user_id", "occupation_id", name_occupation().alias("occupation")
     )
@@ -65,7 +70,7 @@ def user_occupation_lookup(users: DataFrame, occupations: DataFrame) -> DataFram
 
 def user_profile(users: DataFrame, occupations: DataFrame) -> DataFrame:
     """Each user's current gender, age band and occupation name, one row per user."""
-    current = users_current(users).select("user_id", "gender", "age", "occupation_id")
+    current = latest_by(users, "user_id", columns=["gender", "age", "occupation_id"])
     return current.join(occupation_names(occupations), "occupation_id", "left").select(
         "user_id",
         "gender",
