@@ -279,41 +279,56 @@ def latest_user_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame
     return quality.latest_user_movie_ratings(load_tables(spark, tables_dir).ratings)
 
 
-# Reports.
+# Reports.  Each job writes its lines as text into a new run folder and
+# returns them in report order.
+
+
+def _written_report(spark: SparkSession, name: str, lines: DataFrame) -> DataFrame:
+    reports.write_report(lines, run_dir(spark, name))
+    return lines
 
 
 def movie_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return reports.movie_rating_report(t.ratings, t.movies)
+    return _written_report(spark, "movie_rating_report", reports.movie_rating_report(t.ratings, t.movies))
 
 
 def top_movie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return reports.top_movie_report(t.ratings, t.movies)
+    return _written_report(spark, "top_movie_report", reports.top_movie_report(t.ratings, t.movies))
 
 
 def genre_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return reports.genre_rating_report(t.ratings, t.movies)
+    return _written_report(spark, "genre_rating_report", reports.genre_rating_report(t.ratings, t.movies))
 
 
 def movie_gender_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return reports.movie_gender_report(t.ratings, t.users, t.movies)
+    return _written_report(
+        spark, "movie_gender_report", reports.movie_gender_report(t.ratings, t.users, t.movies)
+    )
 
 
 def movie_age_group_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return reports.movie_age_group_report(t.ratings, t.users, t.movies)
+    return _written_report(
+        spark, "movie_age_group_report", reports.movie_age_group_report(t.ratings, t.users, t.movies)
+    )
 
 
 def occupation_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return reports.occupation_rating_report(t.ratings, t.users, t.occupations)
+    return _written_report(
+        spark,
+        "occupation_rating_report",
+        reports.occupation_rating_report(t.ratings, t.users, t.occupations),
+    )
 
 
 def yearly_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.yearly_rating_report(load_tables(spark, tables_dir).ratings)
+    t = load_tables(spark, tables_dir)
+    return _written_report(spark, "yearly_rating_report", reports.yearly_rating_report(t.ratings))
 
 
 # Jobs that write.

@@ -88,11 +88,16 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
-    """Typed rating rows of good lines, one per (file_name, line_no)."""
+    """Typed rating rows of good lines, one per (file_name, line_no).
+
+    Lines delivered twice carry the same text under the same file and line
+    number, so whole-row ``distinct`` keeps one per key; it plans as a hash
+    aggregate whose map-side part collapses copies before the shuffle.
+    """
     return (
         parsed.where(F.col("reason").isNull())
         .select("file_name", "line_no", "user_id", "movie_id", "rating", "ts")
-        .dropDuplicates(["file_name", "line_no"])
+        .distinct()
     )
 
 
@@ -101,5 +106,5 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return (
         parsed.where(F.col("reason").isNotNull())
         .select("file_name", "line_no", "line", "reason")
-        .dropDuplicates(["file_name", "line_no"])
+        .distinct()
     )

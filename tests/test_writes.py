@@ -91,3 +91,30 @@ def test_analyses_do_not_depend_on_partitioning(spark, odd_dir):
     few = analyses.genre_rating_stats(t.ratings.coalesce(1), t.movies)
     many = analyses.genre_rating_stats(t.ratings.repartition(13), t.movies.repartition(5))
     assert spark_rows(few) == spark_rows(many)
+
+
+def test_current_ratings_upsert_is_idempotent(spark, odd_dir):
+    from reelstats.plans import quality
+
+    ratings = load_tables(spark, odd_dir).ratings
+    first_half = ratings.where(F.col("loaded_at") < F.lit("2021-01-01").cast("timestamp"))
+    current = quality.upsert_current_ratings(
+        quality.rating_versions(first_half).limit(0), first_half
+    )
+    current = quality.upsert_current_ratings(current, ratings)
+    again = quality.upsert_current_ratings(current, ratings)
+    whole = quality.latest_user_movie_ratings(ratings)
+    cols = ["user_id", "movie_id", "rating", "event_time"]
+    assert_same_rows(spark_rows(again.select(*cols)), spark_rows(current.select(*cols)))
+    assert_same_rows(spark_rows(current.select(*cols)), spark_rows(whole))
+
+
+def test_current_users_upsert_is_idempotent(spark, odd_dir):
+    from reelstats.plans import catalogue
+
+    users = load_tables(spark, odd_dir).users
+    early = users.where(F.col("line_no") <= 300)
+    current = catalogue.upsert_latest(catalogue.users_current(early), users, "user_id", "line_no")
+    again = catalogue.upsert_latest(current, users, "user_id", "line_no")
+    assert_same_rows(spark_rows(current), spark_rows(catalogue.users_current(users)))
+    assert_same_rows(spark_rows(again), spark_rows(current))
