@@ -22,6 +22,7 @@ from reelstats.plans import (
     quality,
     rankings,
     reports,
+    similarity,
     steps,
     trends,
 )
@@ -559,3 +560,7 @@ def truncate_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def format_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return steps.format_average(load_tables(spark, tables_dir).ratings)
+
+
+def movie_similarity_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.movie_similarity_top_k(load_tables(spark, tables_dir).ratings)

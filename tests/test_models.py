@@ -88,3 +88,16 @@ def test_prediction_beats_global_mean_on_held_out(spark, odd_dir):
     metrics = {r[0]: r[1] for r in jobs.rating_prediction_model(spark, odd_dir).collect()}
     assert metrics["n_test"] > 0 and metrics["n_train"] > 3 * metrics["n_test"]
     assert metrics["rmse_model"] < 0.95 * metrics["rmse_global_mean"]
+
+
+@pytest.mark.parametrize("block_movies, chunk_users", [(1024, 16384), (40, 150)])
+def test_similarity_matches_reference_sql_for_any_blocking(spark, odd_dir, monkeypatch, block_movies, chunk_users):
+    from conftest import assert_same_rows, duck_rows, spark_rows
+    from reelstats.plans import similarity
+    from reelstats.plans.sql import reference_sql
+
+    monkeypatch.setattr(similarity, "BLOCK_MOVIES", block_movies)
+    monkeypatch.setattr(similarity, "CHUNK_USERS", chunk_users)
+    got = similarity.movie_similarity_top_k(load_tables(spark, odd_dir).ratings)
+    expected = duck_rows(duck(odd_dir), reference_sql("movie_similarity_top_k"))
+    assert_same_rows(spark_rows(got), expected)

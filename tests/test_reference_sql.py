@@ -66,6 +66,8 @@ COLUMNS = {
     "occupation_rating_report": "line STRING",
     "yearly_rating_report": "line STRING",
     "ratings_partitioned_export": "rating_year STRING, n_rows BIGINT",
+    "movie_similarity_top_k": "movie_id BIGINT, rank INT, other_movie_id BIGINT, similarity DOUBLE, "
+    "n_common BIGINT",
     "rating_lines_ingest": "file_name STRING, line_no BIGINT, user_id BIGINT, movie_id BIGINT, "
     "rating DOUBLE, ts STRING",
     "rating_lines_quarantine": "file_name STRING, line_no BIGINT, line STRING, reason STRING",
