@@ -17,18 +17,30 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+# Session settings for command-line runs.  Adaptive execution re-plans joins
+# from measured sizes, splits skewed join partitions and coalesces small
+# shuffle partitions toward the advisory size, so a generous initial partition
+# count suits both small and very large inputs.
+SESSION_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "reelstats") -> SparkSession:
-    """A session with adaptive execution on, for command-line runs."""
+    """A session for command-line runs with :data:`SESSION_DEFAULTS`."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return (
-        builder.config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    for key, value in SESSION_DEFAULTS.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:

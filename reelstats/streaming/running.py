@@ -100,6 +100,24 @@ def daily_state_stream(ratings: DataFrame, late_after_seconds: int = LATE_AFTER_
     )
 
 
+def daily_finality(
+    daily_state: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
+) -> DataFrame:
+    """Current daily figures with ``is_final``: no accepted row can still arrive for that day.
+
+    A row is accepted only if it loads at most ``late_after_seconds`` after its
+    event, and loads happen in time order, so once anything has loaded later
+    than a day's end plus that allowance, the day cannot change any more.
+    """
+    latest_load = daily_state.agg(F.max("last_loaded_at")).first()[0]
+    day_closes = F.timestamp_seconds(
+        F.unix_date(F.date_add("rating_day", 1)).cast("bigint") * F.lit(86400)
+        + F.lit(late_after_seconds)
+    )
+    final = day_closes < F.lit(latest_load) if latest_load is not None else F.lit(False)
+    return finished(daily_state, ["rating_day"]).withColumn("is_final", final)
+
+
 def start_change_log(
     state: DataFrame,
     change_log: str,

@@ -84,3 +84,14 @@ def test_top_rated_from_state_equals_batch(spark, odd_dir):
     assert spark_rows(running.top_rated_from_state(state, t.movies)) == spark_rows(
         analyses.top_rated_movie(t.ratings, t.movies)
     )
+
+
+def test_daily_counts_mark_closed_days_final(spark, odd_dir):
+    t = load_tables(spark, odd_dir)
+    state = running.daily_state_stream(t.ratings)
+    marked = running.daily_finality(state).collect()
+    latest = t.ratings.agg(F.max("loaded_at")).first()[0]
+    assert marked
+    for row in marked:
+        closes = (row["rating_day"].toordinal() + 1 - 719163) * 86400 + 7 * 86400
+        assert row["is_final"] == (closes < latest.timestamp())
