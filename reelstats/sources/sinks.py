@@ -4,13 +4,15 @@ Landed lines are keyed by ``(file_name, line_no)``.  Appending anti-joins the
 new rows on that key against the rows already present for the same files, so
 appending the same lines again, or re-running a batch after a restart, adds
 nothing.  Targets are partitioned by ``file_name``; the anti-join reads only
-the partitions of files present in the new rows.
+the partitions of files present in the new rows (their names are broadcast
+when their count is bounded, which lets Spark prune partitions at run time).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from reelstats.operators.joins import bounded_broadcast
 
 INGESTED_SCHEMA = (
     "line_no BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts STRING, file_name STRING"
@@ -41,10 +43,10 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, folder: str, schema: s
     """Append the rows of ``rows`` whose (file_name, line_no) is not yet in ``folder``."""
     fresh = rows
     if table_exists(spark, folder, schema):
-        files = rows.select("file_name").distinct()
+        files = bounded_broadcast(rows.select("file_name").distinct())
         present = (
             read_keyed(spark, folder, schema)
-            .join(F.broadcast(files), "file_name", "left_semi")
+            .join(files, "file_name", "left_semi")
             .select(*KEYS)
         )
         fresh = rows.join(present, KEYS, "left_anti")
