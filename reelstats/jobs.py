@@ -564,3 +564,9 @@ def format_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movie_similarity_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.movie_similarity_top_k(load_tables(spark, tables_dir).ratings)
+
+
+def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed-width report lines of all seven analyses, tagged with the analysis name."""
+    t = load_tables(spark, tables_dir)
+    return reports.all_report_lines(t.ratings, t.movies, t.users, t.occupations)

@@ -163,3 +163,18 @@ def yearly_rating_stats(ratings: DataFrame) -> DataFrame:
     return finish(rating_state(yearly, ["rating_year"]), ["rating_year"]).orderBy(
         "rating_year"
     )
+
+
+def all_analyses(
+    ratings: DataFrame, movies: DataFrame, users: DataFrame, occupations: DataFrame
+) -> dict[str, DataFrame]:
+    """The seven analyses over one set of inputs, by name."""
+    return {
+        "movie_rating_stats": movie_rating_stats(ratings, movies),
+        "top_rated_movie": top_rated_movie(ratings, movies),
+        "genre_rating_stats": genre_rating_stats(ratings, movies),
+        "movie_gender_stats": movie_gender_stats(ratings, users, movies),
+        "movie_age_group_stats": movie_age_group_stats(ratings, users, movies),
+        "occupation_rating_stats": occupation_rating_stats(ratings, users, occupations),
+        "yearly_rating_stats": yearly_rating_stats(ratings),
+    }

@@ -72,19 +72,7 @@ def run_rating_analyses(
         {"ratings": ratings, "movies": movies, "users": users, "occupations": occupations},
         run_folder,
     )
-    results = {
-        "movie_rating_stats": analyses.movie_rating_stats(t["ratings"], t["movies"]),
-        "top_rated_movie": analyses.top_rated_movie(t["ratings"], t["movies"]),
-        "genre_rating_stats": analyses.genre_rating_stats(t["ratings"], t["movies"]),
-        "movie_gender_stats": analyses.movie_gender_stats(t["ratings"], t["users"], t["movies"]),
-        "movie_age_group_stats": analyses.movie_age_group_stats(
-            t["ratings"], t["users"], t["movies"]
-        ),
-        "occupation_rating_stats": analyses.occupation_rating_stats(
-            t["ratings"], t["users"], t["occupations"]
-        ),
-        "yearly_rating_stats": analyses.yearly_rating_stats(t["ratings"]),
-    }
+    results = analyses.all_analyses(t["ratings"], t["movies"], t["users"], t["occupations"])
     counts = []
     for name, result in results.items():
         path = f"{run_folder}/{name}"

@@ -136,6 +136,21 @@ def yearly_rating_report(ratings: DataFrame) -> DataFrame:
     return report_for("yearly_rating_stats", analyses.yearly_rating_stats(ratings))
 
 
+def all_report_lines(
+    ratings: DataFrame, movies: DataFrame, users: DataFrame, occupations: DataFrame
+) -> DataFrame:
+    """``analysis, line``: the report lines of all seven analyses in one table."""
+    results = analyses.all_analyses(ratings, movies, users, occupations)
+    tagged = [
+        report_for(name, result).select(F.lit(name).alias("analysis"), "line")
+        for name, result in results.items()
+    ]
+    combined = tagged[0]
+    for part in tagged[1:]:
+        combined = combined.unionByName(part)
+    return combined
+
+
 def write_report(lines: DataFrame, path: str) -> None:
     """Write report lines as text files under ``path`` (a new folder), keeping row order."""
     lines.write.mode("errorifexists").text(path)
