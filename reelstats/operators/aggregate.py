@@ -60,8 +60,3 @@ def average() -> Column:
 def finish(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys..., avg_rating, n_ratings`` from a state."""
     return df.select(*keys, average().alias(AVG_RATING), F.col(N_RATINGS))
-
-
-def rating_stats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Average and count of ``rating`` per key."""
-    return finish(rating_state(df, keys), keys)
