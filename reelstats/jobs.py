@@ -34,36 +34,43 @@ from reelstats.sources.tables import load_tables
 
 
 def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating and count per rated movie, one row per catalogue row of the movie."""
     t = load_tables(spark, tables_dir)
     return analyses.movie_rating_stats(t.ratings, t.movies)
 
 
 def top_rated_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best-rated movie among movies with at least five ratings (ties: smallest id, then title)."""
     t = load_tables(spark, tables_dir)
     return analyses.top_rated_movie(t.ratings, t.movies)
 
 
 def genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating and count per genre, a rating counting once per genre listed; best first."""
     t = load_tables(spark, tables_dir)
     return analyses.genre_rating_stats(t.ratings, t.movies)
 
 
 def movie_gender_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating and count per movie and rater gender code, ordered by movie id."""
     t = load_tables(spark, tables_dir)
     return analyses.movie_gender_stats(t.ratings, t.users, t.movies)
 
 
 def movie_age_group_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating and count per movie and rater age band, ordered by movie id."""
     t = load_tables(spark, tables_dir)
     return analyses.movie_age_group_stats(t.ratings, t.users, t.movies)
 
 
 def occupation_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating and count per occupation of the rater's current line, every rating once."""
     t = load_tables(spark, tables_dir)
     return analyses.occupation_rating_stats(t.ratings, t.users, t.occupations)
 
 
 def yearly_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating and count per UTC year of the rating, 'unknown' for unreadable times."""
     t = load_tables(spark, tables_dir)
     return analyses.yearly_rating_stats(t.ratings)
 
@@ -72,61 +79,73 @@ def yearly_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def genre_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating and count per genre and rating year."""
     t = load_tables(spark, tables_dir)
     return breakdowns.genre_year_stats(t.ratings, t.movies)
 
 
 def occupation_genre_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating and count per rater occupation and genre."""
     t = load_tables(spark, tables_dir)
     return breakdowns.occupation_genre_stats(t.ratings, t.users, t.occupations, t.movies)
 
 
 def gender_genre_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating and count per rater gender code and genre."""
     t = load_tables(spark, tables_dir)
     return breakdowns.gender_genre_stats(t.ratings, t.users, t.movies)
 
 
 def age_group_genre_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating and count per rater age band and genre."""
     t = load_tables(spark, tables_dir)
     return breakdowns.age_group_genre_stats(t.ratings, t.users, t.movies)
 
 
 def genre_gender_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre, male, female and other raters' averages and counts side by side."""
     t = load_tables(spark, tables_dir)
     return breakdowns.genre_gender_pivot(t.ratings, t.users, t.movies)
 
 
 def movie_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating and count per movie id and rating year."""
     t = load_tables(spark, tables_dir)
     return breakdowns.movie_year_stats(t.ratings)
 
 
 def monthly_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating and count per UTC month of the rating ('YYYY-MM')."""
     t = load_tables(spark, tables_dir)
     return breakdowns.monthly_rating_stats(t.ratings)
 
 
 def user_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's average rating and count per genre."""
     t = load_tables(spark, tables_dir)
     return breakdowns.user_genre_profile(t.ratings, t.movies)
 
 
 def release_year_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating and count by the '(YYYY)' release year at the end of the title."""
     t = load_tables(spark, tables_dir)
     return breakdowns.release_year_rating_stats(t.ratings, t.movies)
 
 
 def demographic_rating_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Averages and counts over all subsets of gender, age band and occupation, with grouping_id."""
     t = load_tables(spark, tables_dir)
     return breakdowns.demographic_rating_cube(t.ratings, t.users, t.occupations)
 
 
 def gender_rating_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie, male minus female average when each side has at least five ratings."""
     t = load_tables(spark, tables_dir)
     return breakdowns.gender_rating_gap(t.ratings, t.users, t.movies)
 
 
 def user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rater: count, average, distinct movies, first and last rating time."""
     t = load_tables(spark, tables_dir)
     return breakdowns.user_rating_stats(t.ratings)
 
@@ -135,31 +154,37 @@ def user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movies_with_min_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies with at least five counted ratings, with their figures."""
     t = load_tables(spark, tables_dir)
     return rankings.movies_with_min_ratings(t.ratings)
 
 
 def top_movies_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-rated movies (five ratings or more) of each genre."""
     t = load_tables(spark, tables_dir)
     return rankings.top_movies_per_genre(t.ratings, t.movies)
 
 
 def top_movies_per_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-rated catalogued movies for each rater age band."""
     t = load_tables(spark, tables_dir)
     return rankings.top_movies_per_age_group(t.ratings, t.users, t.movies)
 
 
 def top_movies_per_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-rated catalogued movies for each rater gender code."""
     t = load_tables(spark, tables_dir)
     return rankings.top_movies_per_gender(t.ratings, t.users, t.movies)
 
 
 def top_movies_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-rated movies of each readable rating year."""
     t = load_tables(spark, tables_dir)
     return rankings.top_movies_per_year(t.ratings)
 
 
 def weighted_movie_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie averages shrunk toward the overall mean with a prior of five ratings."""
     t = load_tables(spark, tables_dir)
     return rankings.weighted_movie_score(t.ratings)
 
@@ -168,11 +193,13 @@ def weighted_movie_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly average with a trailing three-month average, empty months included."""
     t = load_tables(spark, tables_dir)
     return trends.monthly_moving_average(t.ratings)
 
 
 def movie_cumulative_yearly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie and year, that year's ratings and the running total."""
     t = load_tables(spark, tables_dir)
     return trends.movie_cumulative_yearly_counts(t.ratings)
 
@@ -181,36 +208,43 @@ def movie_cumulative_yearly_counts(spark: SparkSession, tables_dir: str) -> Data
 
 
 def movie_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of ratings at each rating value for each movie."""
     t = load_tables(spark, tables_dir)
     return distributions.movie_rating_histogram(t.ratings)
 
 
 def rating_value_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share of all ratings at each rating value."""
     t = load_tables(spark, tables_dir)
     return distributions.rating_value_distribution(t.ratings)
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie (HyperLogLog++ sketch)."""
     t = load_tables(spark, tables_dir)
     return distributions.approx_distinct_raters_per_movie(t.ratings)
 
 
 def approx_distinct_users_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct raters per rating year (HyperLogLog++ sketch)."""
     t = load_tables(spark, tables_dir)
     return distributions.approx_distinct_users_per_year(t.ratings)
 
 
 def approx_median_rating_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median rating contribution of each genre, exact, from value histograms."""
     t = load_tables(spark, tables_dir)
     return distributions.approx_median_rating_per_genre(t.ratings, t.movies)
 
 
 def approx_rating_quantiles_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles of each movie's ratings (movies with five or more), exact."""
     t = load_tables(spark, tables_dir)
     return distributions.approx_rating_quantiles_per_movie(t.ratings)
 
 
 def approx_top_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies drawing at least one percent of all rating rows, with their counts."""
     t = load_tables(spark, tables_dir)
     return distributions.approx_top_movies(t.ratings)
 
@@ -219,31 +253,38 @@ def approx_top_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def users_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest line of each user."""
     return catalogue.users_current(load_tables(spark, tables_dir).users)
 
 
 def occupations_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest line of each occupation code."""
     return catalogue.occupations_current(load_tables(spark, tables_dir).occupations)
 
 
 def user_occupation_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's current occupation code and its current name."""
     t = load_tables(spark, tables_dir)
     return catalogue.user_occupation_lookup(t.users, t.occupations)
 
 
 def movie_genre_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (movie, genre) pairs over all catalogue rows."""
     return catalogue.movie_genre_bridge(load_tables(spark, tables_dir).movies)
 
 
 def genre_cooccurrence_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of genres listed together, with the number of movies listing both."""
     return catalogue.genre_cooccurrence_stats(load_tables(spark, tables_dir).movies)
 
 
 def conflicting_movie_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie ids whose catalogue rows disagree on title or genres."""
     return catalogue.conflicting_movie_ids(load_tables(spark, tables_dir).movies)
 
 
 def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue movies without any counted rating."""
     t = load_tables(spark, tables_dir)
     return catalogue.unrated_movies(t.ratings, t.movies)
 
@@ -259,24 +300,29 @@ def enriched_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings whose movie or user is null or missing from its dimension."""
     t = load_tables(spark, tables_dir)
     return quality.orphan_ratings(t.ratings, t.movies, t.users)
 
 
 def repeat_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User and movie pairs rated more than once, with their rating spread and files."""
     return quality.repeat_ratings(load_tables(spark, tables_dir).ratings)
 
 
 def ratings_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows matching each of nine data-quality checks."""
     t = load_tables(spark, tables_dir)
     return quality.ratings_quality_summary(t.ratings, t.movies, t.users)
 
 
 def late_rating_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: rows, unreadable times, rows over seven days late and future rows."""
     return quality.late_rating_audit(load_tables(spark, tables_dir).ratings)
 
 
 def latest_user_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's latest rating of each movie by event time."""
     return quality.latest_user_movie_ratings(load_tables(spark, tables_dir).ratings)
 
 
@@ -290,21 +336,25 @@ def _written_report(spark: SparkSession, name: str, lines: DataFrame) -> DataFra
 
 
 def movie_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed-width report of the per-movie averages, written as text."""
     t = load_tables(spark, tables_dir)
     return _written_report(spark, "movie_rating_report", reports.movie_rating_report(t.ratings, t.movies))
 
 
 def top_movie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One text line naming the top-rated movie, its average and count."""
     t = load_tables(spark, tables_dir)
     return _written_report(spark, "top_movie_report", reports.top_movie_report(t.ratings, t.movies))
 
 
 def genre_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed-width report of the per-genre averages, best first, written as text."""
     t = load_tables(spark, tables_dir)
     return _written_report(spark, "genre_rating_report", reports.genre_rating_report(t.ratings, t.movies))
 
 
 def movie_gender_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed-width report of the per-movie, per-gender averages, written as text."""
     t = load_tables(spark, tables_dir)
     return _written_report(
         spark, "movie_gender_report", reports.movie_gender_report(t.ratings, t.users, t.movies)
@@ -312,6 +362,7 @@ def movie_gender_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_age_group_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed-width report of the per-movie, per-age-band averages, written as text."""
     t = load_tables(spark, tables_dir)
     return _written_report(
         spark, "movie_age_group_report", reports.movie_age_group_report(t.ratings, t.users, t.movies)
@@ -319,6 +370,7 @@ def movie_age_group_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def occupation_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed-width report of the per-occupation averages, written as text."""
     t = load_tables(spark, tables_dir)
     return _written_report(
         spark,
@@ -328,6 +380,7 @@ def occupation_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed-width report of the per-year averages, written as text."""
     t = load_tables(spark, tables_dir)
     return _written_report(spark, "yearly_rating_report", reports.yearly_rating_report(t.ratings))
 
@@ -378,6 +431,7 @@ def _run_change_log(spark: SparkSession, name: str, state: DataFrame, keys: list
 
 
 def streaming_rating_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines streamed into the typed ratings table and a quarantine; the table as ingested."""
     folder = run_dir(spark, "streaming_rating_ingest")
     lines = stream_ingest.rating_line_stream(spark, _stream_path(tables_dir, "rating_lines"))
     query = stream_ingest.start_line_ingest(
@@ -393,6 +447,7 @@ def streaming_rating_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running average and count per movie over the rating stream."""
     ratings = running.rating_stream(spark, _stream_path(tables_dir, "ratings"))
     state = _run_change_log(
         spark, "streaming_movie_rating_stats", running.movie_state_stream(ratings), ["movie_id"]
@@ -401,6 +456,7 @@ def streaming_movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def streaming_yearly_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running average and count per rating year over the rating stream."""
     ratings = running.rating_stream(spark, _stream_path(tables_dir, "ratings"))
     state = _run_change_log(
         spark, "streaming_yearly_rating_stats", running.yearly_state_stream(ratings), ["rating_year"]
@@ -409,6 +465,7 @@ def streaming_yearly_rating_stats(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def streaming_genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running average and count per genre, the stream joined to the catalogue."""
     t = load_tables(spark, tables_dir)
     ratings = running.rating_stream(spark, _stream_path(tables_dir, "ratings"))
     state = _run_change_log(
@@ -421,6 +478,7 @@ def streaming_genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def streaming_occupation_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running average and count per rater occupation over the rating stream."""
     t = load_tables(spark, tables_dir)
     ratings = running.rating_stream(spark, _stream_path(tables_dir, "ratings"))
     state = _run_change_log(
@@ -433,6 +491,7 @@ def streaming_occupation_rating_stats(spark: SparkSession, tables_dir: str) -> D
 
 
 def streaming_daily_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily event-time counts and averages of ratings loaded at most seven days late."""
     ratings = running.rating_stream(spark, _stream_path(tables_dir, "ratings"))
     state = _run_change_log(
         spark, "streaming_daily_rating_counts", running.daily_state_stream(ratings), ["rating_day"]
@@ -441,6 +500,7 @@ def streaming_daily_rating_counts(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def streaming_top_rated_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-rated movie kept current over the rating stream."""
     t = load_tables(spark, tables_dir)
     ratings = running.rating_stream(spark, _stream_path(tables_dir, "ratings"))
     state = _run_change_log(
@@ -453,20 +513,24 @@ def streaming_top_rated_movie(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def rating_baseline_biases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Global mean and regularised user and movie biases (exact least squares)."""
     return modeling.rating_baseline_biases(load_tables(spark, tables_dir).ratings)
 
 
 def als_user_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten catalogued movies per user from an ALS factorisation."""
     t = load_tables(spark, tables_dir)
     return modeling.als_user_recommendations(t.ratings, t.movies)
 
 
 def user_taste_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """K-means taste groups of users by their per-genre rating deviations."""
     t = load_tables(spark, tables_dir)
     return modeling.user_taste_clusters(t.ratings, t.movies)
 
 
 def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of a rating predictor against the global-mean predictor."""
     t = load_tables(spark, tables_dir)
     return modeling.rating_prediction_model(t.ratings, t.users, t.movies, t.occupations)
 
@@ -475,94 +539,115 @@ def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user, movie and rating fields of every rating."""
     return steps.project_columns(load_tables(spark, tables_dir).ratings)
 
 
 def filter_min_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-movie figures of movies with at least five counted ratings."""
     return steps.filter_min_ratings(steps.mean_by_key(load_tables(spark, tables_dir).ratings))
 
 
 def join_movie_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-movie rating sum and count with the title of every catalogue row."""
     t = load_tables(spark, tables_dir)
     return steps.join_movie_titles(t.ratings, t.movies)
 
 
 def join_movie_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each counted rating with the genre text of every catalogue row of its movie."""
     t = load_tables(spark, tables_dir)
     return steps.join_movie_genres(t.ratings, t.movies)
 
 
 def join_user_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each counted rating with the gender and age band of every users row of its user."""
     t = load_tables(spark, tables_dir)
     return steps.join_user_attributes(t.ratings, t.users)
 
 
 def lookup_occupation_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's current occupation name, else the code as text."""
     t = load_tables(spark, tables_dir)
     return steps.lookup_occupation_name(t.users, t.occupations)
 
 
 def lookup_rating_occupation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each counted rating with its user's occupation, or 'unknown'."""
     t = load_tables(spark, tables_dir)
     return steps.lookup_rating_occupation(t.ratings, t.users, t.occupations)
 
 
 def sum_count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating sum and count per movie id."""
     return steps.sum_count_by_key(load_tables(spark, tables_dir).ratings)
 
 
 def sum_count_by_composite_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating sum and count per movie and rater gender code."""
     t = load_tables(spark, tables_dir)
     return steps.sum_count_by_composite_key(t.ratings, t.users)
 
 
 def mean_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average and count per movie id."""
     return steps.mean_by_key(load_tables(spark, tables_dir).ratings)
 
 
 def sort_by_average_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genre figures, highest average first."""
     t = load_tables(spark, tables_dir)
     return steps.sort_by_average_desc(t.ratings, t.movies)
 
 
 def sort_by_key_asc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-movie figures ordered by movie id."""
     return steps.sort_by_key_asc(load_tables(spark, tables_dir).ratings)
 
 
 def top1_by_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The single best-rated movie with at least five ratings."""
     t = load_tables(spark, tables_dir)
     return steps.top1_by_average(t.ratings, t.movies)
 
 
 def split_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalogue row's genre list."""
     return steps.split_genres(load_tables(spark, tables_dir).movies)
 
 
 def explode_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per genre element of each catalogue row."""
     return steps.explode_genres(load_tables(spark, tables_dir).movies)
 
 
 def age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each users row's age band."""
     return steps.age_group(load_tables(spark, tables_dir).users)
 
 
 def epoch_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rating's UTC year text."""
     return steps.epoch_year(load_tables(spark, tables_dir).ratings)
 
 
 def gender_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each users row's report label for its gender code."""
     return steps.gender_label(load_tables(spark, tables_dir).users)
 
 
 def truncate_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each title cut to its first 30 characters."""
     return steps.truncate_title(load_tables(spark, tables_dir).movies)
 
 
 def format_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-movie average with its two-decimal report text."""
     return steps.format_average(load_tables(spark, tables_dir).ratings)
 
 
 def movie_similarity_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each movie, the ten most cosine-similar movies sharing three or more raters."""
     return similarity.movie_similarity_top_k(load_tables(spark, tables_dir).ratings)
 
 
