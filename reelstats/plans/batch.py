@@ -26,6 +26,10 @@ from reelstats.sources.sinks import (
 )
 from reelstats.sources.tables import RATINGS_SCHEMA
 
+# Largest number of rows per written file: a task holding a hot partition
+# (a busy rating year, say) writes several files instead of one huge one.
+MAX_RECORDS_PER_FILE = 5_000_000
+
 # Sort order of each analysis's rows as (column, descending), restored when a
 # written result is read back.
 RESULT_ORDER = {
@@ -50,7 +54,7 @@ def stage_inputs(spark: SparkSession, tables: dict[str, DataFrame], run_folder:
         if name == "ratings":
             df = df.select("user_id", "movie_id", "rating", "ts").where(F.col("rating").isNotNull())
         path = f"{run_folder}/_inputs/{name}"
-        df.write.parquet(path)
+        df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
         staged[name] = spark.read.parquet(path)
     return staged
 
@@ -92,9 +96,9 @@ def export_ratings_by_year(spark: SparkSession, ratings: DataFrame, folder: str)
 
     The counts are read back from what was written.
     """
-    ratings.withColumn("rating_year", rating_year("ts")).write.partitionBy(
-        "rating_year"
-    ).parquet(folder)
+    ratings.withColumn("rating_year", rating_year("ts")).write.option(
+        "maxRecordsPerFile", MAX_RECORDS_PER_FILE
+    ).partitionBy("rating_year").parquet(folder)
     written = spark.read.schema(f"{RATINGS_SCHEMA}, rating_year STRING").parquet(folder)
     return written.groupBy("rating_year").agg(F.count(F.lit(1)).alias("n_rows"))
 
@@ -103,7 +107,9 @@ def write_enriched_ratings(
     spark: SparkSession, ratings: DataFrame, users: DataFrame, occupations: DataFrame, folder: str
 ) -> DataFrame:
     """Write the enriched rating table to ``folder`` and return it as written."""
-    enriched_ratings(ratings, users, occupations).write.parquet(folder)
+    enriched_ratings(ratings, users, occupations).write.option(
+        "maxRecordsPerFile", MAX_RECORDS_PER_FILE
+    ).parquet(folder)
     return spark.read.parquet(folder)
 
 
