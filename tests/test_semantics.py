@@ -186,3 +186,25 @@ def test_breakdown_states_roll_up(spark, odd_dir):
     }
     for year, n in per_year.items():
         assert rolled.get(year, 0) + null_movie.get(year, 0) == n
+
+
+def test_gender_and_age_breakdowns_roll_up_with_clean_keys(spark):
+    # Made-up tables with one line per user and movie, so every rating has exactly one rater row.
+    users = spark.createDataFrame(
+        [(u, "MFX"[u % 3], 15 + (u * 7) % 60, u % 5, "z", u) for u in range(1, 41)], USERS_SCHEMA
+    )
+    movies = spark.createDataFrame([(m, f"Movie {m} (20{m:02d})", "A|B") for m in range(1, 9)], MOVIES_SCHEMA)
+    ratings = ratings_df(
+        spark,
+        [(u, 1 + (u * m) % 8, 0.5 * (1 + (u + m) % 10), str(1_500_000_000 + u * m)) for u in range(1, 41) for m in range(1, 6)],
+    )
+    per_movie = {r["movie_id"]: (r["avg_rating"], r["n_ratings"]) for r in analyses.movie_rating_stats(ratings, movies).collect()}
+    for breakdown in (analyses.movie_gender_stats, analyses.movie_age_group_stats):
+        sums = {}
+        for r in breakdown(ratings, users, movies).collect():
+            s, n = sums.get(r["movie_id"], (0.0, 0))
+            sums[r["movie_id"]] = (s + r["avg_rating"] * r["n_ratings"], n + r["n_ratings"])
+        assert set(sums) == set(per_movie)
+        for movie, (s, n) in sums.items():
+            assert n == per_movie[movie][1]
+            assert abs(s / n - per_movie[movie][0]) < 1e-12
