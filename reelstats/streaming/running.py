@@ -100,6 +100,63 @@ def daily_state_stream(ratings: DataFrame, late_after_seconds: int = LATE_AFTER_
     )
 
 
+def final_daily_stream(
+    ratings: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
+) -> DataFrame:
+    """Daily event-time figures emitted once each day is final (for append-mode sinks).
+
+    Rows are accepted by the same per-row rule as :func:`daily_state_stream`.
+    The event-time watermark trails the latest event by the same allowance,
+    and one-day windows are closed when the watermark passes their end, so a
+    day is written exactly once.  Files must arrive in load order and carry no
+    events later than their load time; then the watermark never drops an
+    accepted row (its event is at most the allowance before its load, which is
+    no earlier than any event already seen).
+    """
+    secs = event_second("ts")
+    accepted = (
+        counted(ratings)
+        .where(
+            secs.isNotNull()
+            & (F.unix_micros("loaded_at") <= (secs + F.lit(late_after_seconds)) * F.lit(1_000_000))
+        )
+        .select(F.timestamp_seconds(secs).alias("event_time"), "rating")
+    )
+    daily = (
+        accepted.withWatermark("event_time", f"{late_after_seconds} seconds")
+        .groupBy(F.window("event_time", "1 day").alias("day"))
+        .agg(F.sum("rating").alias(RATING_SUM), F.count(F.lit(1)).alias(N_RATINGS))
+    )
+    day_number = F.floor(F.unix_seconds(F.col("day.start")) / F.lit(86400)).cast("int")
+    return daily.select(
+        F.date_from_unix_date(day_number).alias("rating_day"),
+        (F.col(RATING_SUM) / F.col(N_RATINGS)).alias(AVG_RATING),
+        F.col(N_RATINGS),
+    )
+
+
+def start_final_daily(
+    ratings: DataFrame,
+    folder: str,
+    checkpoint: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Append each final day's figures to a parquet table; exactly once through the file sink."""
+    writer = (
+        final_daily_stream(ratings)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", folder)
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def daily_finality(
     daily_state: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
 ) -> DataFrame:

@@ -95,3 +95,30 @@ def test_daily_counts_mark_closed_days_final(spark, odd_dir):
     for row in marked:
         closes = (row["rating_day"].toordinal() + 1 - 719163) * 86400 + 7 * 86400
         assert row["is_final"] == (closes < latest.timestamp())
+
+
+def test_final_daily_stream_writes_closed_days_once(spark, odd_dir):
+    ratings = load_tables(spark, odd_dir).ratings
+    root = tempfile.mkdtemp(prefix="daily-")
+    land, out, ckpt = f"{root}/land", f"{root}/days", f"{root}/ckpt"
+    # Deliver the files in load order, one per trigger, as they were loaded.
+    files = [r[0] for r in ratings.groupBy("file_name").agg(F.max("loaded_at").alias("t")).orderBy("t").collect()]
+    for name in files:
+        ratings.where(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(land)
+    stream = running.rating_stream(spark, land, max_files_per_trigger=1)
+    running.start_final_daily(stream, out, ckpt, available_now=True).awaitTermination()
+    written = spark.read.parquet(out).collect()
+    batch = {r["rating_day"]: r for r in running.finished(running.daily_state_stream(ratings), ["rating_day"]).collect()}
+    days = [r["rating_day"] for r in written]
+    assert days and len(days) == len(set(days))
+    for row in written:
+        expected = batch[row["rating_day"]]
+        assert row["n_ratings"] == expected["n_ratings"]
+        assert abs(row["avg_rating"] - expected["avg_rating"]) < 1e-12
+    # Every day that closed at least seven days before the last event day is written.
+    last_event = max(day for day in batch)
+    closed = {
+        day for day in batch
+        if (day.toordinal() - 719163 + 1) * 86400 + 7 * 86400 <= (last_event.toordinal() - 719163) * 86400
+    }
+    assert closed <= set(days)
