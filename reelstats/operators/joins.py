@@ -20,8 +20,9 @@ MAX_BROADCAST_ROWS = 100_000
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast of ``df`` if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the answer is no; a larger side is left to Spark's own join selection.
+    The check stops after ``max_rows + 1`` rows of ``df``, so it stays cheap
+    even when the answer is no; a larger side is left to Spark's own join
+    selection.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

@@ -1,10 +1,12 @@
 """Jobs that write tables: the seven-analysis batch, the partitioned export, ingest and
 the enriched rating table.
 
-Every run writes into a new folder of its own and never deletes or appends to
-an earlier run's output, so a rerun after a failure leaves no partial or
-doubled rows behind: readers take the newest complete run.  Spark's output
-committer publishes a table only when its write job succeeds.
+The batch runner, the export and the enriched table write each run into a new
+folder of its own and never delete or append to an earlier run's output, so a
+rerun after a failure leaves no partial or doubled rows behind: readers take
+the newest complete run.  Ingest appends to its targets, but only lines whose
+(file, line number) is not there yet.  Spark's output committer publishes a
+write only when its job succeeds.
 """
 
 from __future__ import annotations
