@@ -172,8 +172,11 @@ def als_user_recommendations(
     """Top-N catalogued movies per user by predicted rating from an ALS factorisation.
 
     The model is fitted on each (user, movie) pair's mean star rating, for
-    movies in the catalogue.  Returns ``user_id, rank, movie_id, predicted_rating``.
+    movies in the catalogue.  ALS checkpoints its factors to the shared
+    checkpoint folder every few iterations, so a lost executor does not replay
+    the whole fit.  Returns ``user_id, rank, movie_id, predicted_rating``.
     """
+    shared_dir(ratings.sparkSession)
     pairs = (
         star_ratings(ratings)
         .join(catalogue_ids(movies), "movie_id", "left_semi")
@@ -190,6 +193,7 @@ def als_user_recommendations(
         regParam=settings.reg_param,
         coldStartStrategy="drop",
         nonnegative=False,
+        checkpointInterval=5,
         seed=settings.seed,
     )
     model = als.fit(pairs)
