@@ -17,6 +17,7 @@ from reelstats.functions.time import rating_year
 from reelstats.operators.aggregate import N_RATINGS, counted
 from reelstats.operators.joins import movie_genre_weights
 from reelstats.plans.analyses import MIN_RATINGS
+from reelstats.session import shared_dir
 
 # Relative standard deviation asked of the distinct-count sketches; Spark
 # sizes the sketch from it (0.015 gives 2^13 registers, about 1.2% error).
@@ -34,8 +35,15 @@ def movie_rating_histogram(ratings: DataFrame) -> DataFrame:
 
 
 def rating_value_distribution(ratings: DataFrame) -> DataFrame:
-    """Count and share of all non-null ratings at each rating value."""
-    per_value = counted(ratings).groupBy("rating").agg(F.count(F.lit(1)).alias(N_RATINGS))
+    """Count and share of all non-null ratings at each rating value.
+
+    The per-value counts are checkpointed, so the total and the shares come
+    from one scan of the ratings.
+    """
+    shared_dir(ratings.sparkSession)
+    per_value = (
+        counted(ratings).groupBy("rating").agg(F.count(F.lit(1)).alias(N_RATINGS)).checkpoint()
+    )
     total = per_value.agg(F.sum(N_RATINGS)).first()[0] or 0
     return per_value.select(
         "rating", N_RATINGS, (F.col(N_RATINGS) / F.lit(float(total) if total else None)).alias("share")
@@ -123,12 +131,15 @@ def approx_top_movies(ratings: DataFrame, share: float = HEAVY_HITTER_SHARE) ->
     """Movies drawing at least ``share`` of all rating rows with a movie id, with their counts.
 
     Counts are exact: per-movie counting is a partial aggregate, so the hot
-    movies collapse map-side.  The threshold comes from one global total.
+    movies collapse map-side.  The counts are checkpointed, and the threshold
+    comes from their total, so the ratings are scanned once.
     """
+    shared_dir(ratings.sparkSession)
     per_movie = (
         ratings.where(F.col("movie_id").isNotNull())
         .groupBy("movie_id")
         .agg(F.count(F.lit(1)).alias("c"))
+        .checkpoint()
     )
     total = per_movie.agg(F.sum("c")).first()[0] or 0
     return per_movie.where(F.col("c") >= F.lit(share * total)).select(

@@ -23,6 +23,7 @@ from reelstats.operators.aggregate import (
 from reelstats.operators.joins import catalogue_ids
 from reelstats.operators.ranking import RANK, best_rated_order, top_k_per_group
 from reelstats.plans.analyses import MIN_RATINGS, movie_attribute_state, movie_state
+from reelstats.session import shared_dir
 
 TOP_K = 10
 
@@ -115,12 +116,16 @@ def top_movies_per_year(
 def weighted_movie_score(ratings: DataFrame, prior_weight: int = MIN_RATINGS) -> DataFrame:
     """Movie averages shrunk toward the overall mean: ``(v*R + m*C) / (v + m)``.
 
-    ``C``, the mean of all counted ratings, is one scalar computed by a global
-    aggregate before the per-movie scores are built.
+    The per-movie states (ratings without a movie id form one more state) are
+    checkpointed once; ``C``, the mean of all counted ratings, is read from
+    them, and the scores are built from the same checkpoint, so the ratings
+    are scanned once.
     """
-    state = movie_state(ratings)
-    overall = counted(ratings).agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n")).first()
+    shared_dir(ratings.sparkSession)
+    every_state = rating_state(counted(ratings), ["movie_id"]).checkpoint()
+    overall = every_state.agg(F.sum(RATING_SUM).alias("s"), F.sum(N_RATINGS).alias("n")).first()
     mean = overall["s"] / overall["n"] if overall["n"] else None
+    state = every_state.where(F.col("movie_id").isNotNull())
     v, m = F.col(N_RATINGS), F.lit(float(prior_weight))
     r = F.col(RATING_SUM) / v
     return state.select(
