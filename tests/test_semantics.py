@@ -208,3 +208,87 @@ def test_gender_and_age_breakdowns_roll_up_with_clean_keys(spark):
         for movie, (s, n) in sums.items():
             assert n == per_movie[movie][1]
             assert abs(s / n - per_movie[movie][0]) < 1e-12
+
+
+def _python_parse(line):
+    """Plain-Python reading of one landed line: None if skipped, else (reason, user, movie, rating, ts)."""
+    body = line[:-1] if line.endswith("\r") else line
+    if body.strip(" \t\n\r\f\v") == "" or body == "UserID,MovieID,Rating,Timestamp":
+        return None
+    fields = body.split(",")
+    if len(fields) < 3:
+        return ("too_few_fields", None, None, None, None)
+
+    def integer(text):
+        text = text.strip(" ")
+        digits = text[1:] if text[:1] in "+-" else text
+        if not digits or not (digits.isascii() and digits.isdigit()):
+            return None
+        value = int(text)
+        return value if -(2**63) <= value < 2**63 else None
+
+    def number(text):
+        text = text.strip(" ")
+        low = text.lower()
+        unsigned = low[1:] if low[:1] in "+-" else low
+        if unsigned == "nan":
+            return float("nan")
+        if unsigned in ("inf", "infinity"):
+            return float("-inf") if low.startswith("-") else float("inf")
+        mantissa, has_exponent, exponent = unsigned.partition("e")
+        whole, _, fraction = mantissa.partition(".")
+        digits = whole + fraction
+        if not (digits.isascii() and digits.isdigit()):
+            return None
+        if has_exponent:
+            exponent_digits = exponent[1:] if exponent[:1] in "+-" else exponent
+            if not (exponent_digits.isascii() and exponent_digits.isdigit()):
+                return None
+        return float(text)
+
+    user, movie, rating = integer(fields[0]), integer(fields[1]), number(fields[2])
+    ts = fields[3] if len(fields) >= 4 else None
+    reason = (
+        "bad_user_id" if user is None
+        else "bad_movie_id" if movie is None
+        else "bad_rating" if rating is None
+        else None
+    )
+    return (reason, user, movie, rating, ts)
+
+
+id_text = st.one_of(
+    st.integers(min_value=-(2**63), max_value=2**63 - 1).map(str),
+    st.sampled_from(["", " 7", "7 ", "+7", "-0", "x", "1.0", "99999999999999999999", " ", "0x1"]),
+)
+rating_text = st.one_of(
+    st.floats(allow_nan=False, allow_infinity=False, width=32).map(repr),
+    st.sampled_from(["", "four", "nan", "NaN", " 4", "4.", ".5", "1e1", "1E-1", "inf", "-Infinity", "3.5d", "+2", "e5", "."]),
+)
+field_rows = st.tuples(id_text, id_text, rating_text, st.sampled_from(["", "1577836800", " n/a", None]), st.booleans(), st.booleans())
+
+
+def _compose(parts):
+    user, movie, rating, ts, extra, crlf = parts
+    fields = [user, movie, rating] + ([ts] if ts is not None else [])
+    if extra and ts is not None:
+        fields.append("web")
+    return ",".join(fields) + ("\r" if crlf else "")
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.one_of(field_rows.map(_compose), st.sampled_from(["", "  ", "\r", "1,2", "UserID,MovieID,Rating,Timestamp\r"])), min_size=1, max_size=80))
+def test_line_parser_matches_plain_python(spark, lines):
+    from reelstats.sources.landing import parse_rating_lines
+
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name STRING, line_no BIGINT, line STRING")
+    got = {r["line_no"]: (r["reason"], r["user_id"], r["movie_id"], r["rating"], r["ts"]) for r in parse_rating_lines(df).collect()}
+    expected = {i: _python_parse(line) for i, line in enumerate(lines)}
+    expected = {i: v for i, v in expected.items() if v is not None}
+    assert set(got) == set(expected)
+    for i, want in expected.items():
+        have = got[i]
+        assert have[0] == want[0], (lines[i], have, want)
+        if want[0] is None:
+            assert have[1:3] == want[1:3] and have[4] == want[4], (lines[i], have, want)
+            assert (have[3] == want[3]) or (have[3] != have[3] and want[3] != want[3]), (lines[i], have, want)
