@@ -21,6 +21,9 @@ RATING_FIELDS = ["user_id", "movie_id", "rating", "ts"]
 USER_FIELDS = ["user_id", "gender", "age", "occupation_id", "zip_code"]
 OCCUPATION_FIELDS = ["occupation_id", "occupation"]
 
+# Optional column ordering the lines of each scanned file.
+POSITION = "line_position"
+
 CSV_OPTIONS = {
     "header": "false",
     "sep": ",",
@@ -35,11 +38,30 @@ def _text_schema(fields: Sequence[str]) -> str:
 
 
 def scan_delimited(
-    spark: SparkSession, paths: str | Sequence[str], fields: Sequence[str]
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    fields: Sequence[str],
+    with_position: bool = False,
 ) -> DataFrame:
-    """Text fields of headerless comma-separated files, by position, missing fields as ``''``."""
+    """Text fields of headerless comma-separated files, by position, missing fields as ``''``.
+
+    With ``with_position`` a ``line_position`` column orders the lines of each
+    file: (file path, start of the file split, row id within the split).  A
+    later line of a file compares greater, so "the last line of a key wins"
+    becomes ``max_by(..., line_position)`` even when a file is read in several
+    splits.
+    """
     reader = spark.read.options(**CSV_OPTIONS).schema(_text_schema(fields))
     df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    if with_position:
+        df = df.withColumn(
+            POSITION,
+            F.struct(
+                F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("row"),
+            ),
+        )
     return df.na.fill("", subset=list(fields))
 
 

@@ -174,3 +174,25 @@ def test_multi_file_scan_keeps_repeated_lines(spark):
         spark, [os.path.join(folder, "a.txt"), os.path.join(folder, "b.txt")], text.RATING_FIELDS
     )
     assert df.count() == 2
+
+
+def test_text_scan_position_lets_the_later_line_win(spark):
+    from reelstats.operators.dimensions import latest_by
+
+    # A made-up user file in which user 1 is restated on a later line.
+    folder = tempfile.mkdtemp(prefix="users-")
+    path = os.path.join(folder, "users.txt")
+    lines = [f"{u},M,30,{u % 5},12345" for u in range(2, 3000)]
+    lines.insert(5, "1,M,30,1,12345")
+    lines.append("1,F,41,2,54321")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = text.scan_delimited(spark, path, text.USER_FIELDS, with_position=True)
+        assert df.rdd.getNumPartitions() > 1
+        latest = latest_by(df, "user_id", order=text.POSITION, columns=["gender", "occupation_id"])
+        row = latest.where("user_id = '1'").first()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert (row["gender"], row["occupation_id"]) == ("F", "2")
