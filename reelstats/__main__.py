@@ -12,6 +12,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from reelstats import jobs
 from reelstats.session import build_session
 
@@ -40,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("JOB, TABLES_DIR and OUT_DIR are required")
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
+    already_running = SparkSession.getActiveSession() is not None
     spark = build_session(args.master)
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     writer = result.write.mode("errorifexists")
@@ -47,7 +50,8 @@ def main(argv: list[str] | None = None) -> int:
         writer.option("header", "true").csv(args.out_dir)
     else:
         writer.parquet(args.out_dir)
-    spark.stop()
+    if not already_running:
+        spark.stop()
     return 0
 
 

@@ -34,7 +34,10 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, app_name: str = "reelstats") -> SparkSession:
-    """A session for command-line runs with :data:`SESSION_DEFAULTS`."""
+    """A new session with :data:`SESSION_DEFAULTS`; a session already running is returned as is."""
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
