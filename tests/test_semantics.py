@@ -292,3 +292,26 @@ def test_line_parser_matches_plain_python(spark, lines):
         if want[0] is None:
             assert have[1:3] == want[1:3] and have[4] == want[4], (lines[i], have, want)
             assert (have[3] == want[3]) or (have[3] != have[3] and want[3] != want[3]), (lines[i], have, want)
+
+
+PRUNED_READS = {
+    "movie_rating_stats": {"movie_id", "rating"},
+    "genre_rating_stats": {"movie_id", "rating"},
+    "yearly_rating_stats": {"rating", "ts"},
+    "occupation_rating_stats": {"user_id", "rating"},
+    "movie_gender_stats": {"user_id", "movie_id", "rating"},
+}
+
+
+@pytest.mark.parametrize("name", sorted(PRUNED_READS))
+def test_ratings_scan_is_pruned_and_filtered(spark, tiny_dir, name):
+    import re
+
+    plan = getattr(jobs, name)(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "ratings.parquet" in line and "FileScan" in line]
+    assert scans, plan
+    for scan in scans:
+        read = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
+        columns = {field.split(":")[0] for field in read.split(",")}
+        assert columns == PRUNED_READS[name], (name, columns)
+        assert "IsNotNull(rating)" in scan, scan
