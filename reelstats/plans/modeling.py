@@ -65,18 +65,25 @@ def _side(pairs: DataFrame, key: str, kind: str, mu: float, lam: float) -> DataF
     )
 
 
-def _matvec(pairs: DataFrame, vec: DataFrame, column: str) -> DataFrame:
-    """``kind, id, off``: the off-diagonal part of the normal matrix times ``vec[column]``."""
+def _matvec(
+    pairs_by_movie: DataFrame, pairs_by_user: DataFrame, vec: DataFrame, column: str
+) -> DataFrame:
+    """``kind, id, off``: the off-diagonal part of the normal matrix times ``vec[column]``.
+
+    The pair table comes in two copies, hash-partitioned by movie and by user,
+    so each join moves only the vector side; each product direction shuffles
+    the pair table once, for its aggregation.
+    """
     by_movie = vec.where(F.col("kind") == "movie").select(
         F.col("id").alias("movie_id"), F.col(column).alias("v")
     )
     by_user = vec.where(F.col("kind") == "user").select(
         F.col("id").alias("user_id"), F.col(column).alias("v")
     )
-    to_users = pairs.join(by_movie, "movie_id").groupBy("user_id").agg(
+    to_users = pairs_by_movie.join(by_movie, "movie_id").groupBy("user_id").agg(
         F.sum(F.col("c") * F.col("v")).alias("off")
     ).select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "off")
-    to_movies = pairs.join(by_user, "user_id").groupBy("movie_id").agg(
+    to_movies = pairs_by_user.join(by_user, "user_id").groupBy("movie_id").agg(
         F.sum(F.col("c") * F.col("v")).alias("off")
     ).select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "off")
     return to_users.unionByName(to_movies)
@@ -100,6 +107,8 @@ def rating_baseline_biases(
     spark = ratings.sparkSession
     shared_dir(spark)
     pairs = _pair_table(ratings)
+    pairs_by_movie = pairs.repartition("movie_id").checkpoint()
+    pairs_by_user = pairs.repartition("user_id").checkpoint()
     totals = pairs.agg(F.sum("s").alias("s"), F.sum("c").alias("c")).first()
     if not totals["c"]:
         return spark.createDataFrame([], "kind STRING, id BIGINT, bias DOUBLE")
@@ -120,7 +129,7 @@ def rating_baseline_biases(
         if rr ** 0.5 < tolerance:
             break
         product = (
-            state.join(_matvec(pairs, state, "p"), ["kind", "id"], "left")
+            state.join(_matvec(pairs_by_movie, pairs_by_user, state, "p"), ["kind", "id"], "left")
             .withColumn("ap", F.col("diag") * F.col("p") + F.coalesce(F.col("off"), F.lit(0.0)))
             .drop("off")
             .checkpoint()
