@@ -66,6 +66,11 @@ COLUMNS = {
     "occupation_rating_report": "line STRING",
     "yearly_rating_report": "line STRING",
     "ratings_partitioned_export": "rating_year STRING, n_rows BIGINT",
+    "rating_analyses_batch": "analysis STRING, n_rows BIGINT",
+    "approx_median_rating_per_genre": "genre STRING, median_rating DOUBLE",
+    "approx_rating_quantiles_per_movie": "movie_id BIGINT, p25 DOUBLE, p50 DOUBLE, p75 DOUBLE",
+    "approx_distinct_raters_per_movie": "movie_id BIGINT, est_raters DOUBLE",
+    "approx_distinct_users_per_year": "rating_year STRING, est_users DOUBLE",
     "movie_similarity_top_k": "movie_id BIGINT, rank INT, other_movie_id BIGINT, similarity DOUBLE, "
     "n_common BIGINT",
     "rating_lines_ingest": "file_name STRING, line_no BIGINT, user_id BIGINT, movie_id BIGINT, "
