@@ -199,9 +199,22 @@ def start_change_log(
     return writer.start()
 
 
-def current_state(spark: SparkSession, change_log: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, the state row of the latest batch in the change log."""
+def current_state(
+    spark: SparkSession,
+    change_log: str,
+    keys: Sequence[str],
+    snapshot: tuple[str, int] | None = None,
+) -> DataFrame:
+    """Per key, the state row of the latest batch in the change log.
+
+    ``snapshot`` is ``(folder, last_batch_id)`` as returned by
+    :func:`snapshot_state`: the snapshot's rows stand for every batch up to
+    ``last_batch_id``, so only the later changes are read from the log.
+    """
     log = spark.read.parquet(change_log)
+    if snapshot is not None:
+        folder, last_batch = snapshot
+        log = spark.read.parquet(folder).unionByName(log.where(F.col(BATCH_ID) > last_batch))
     values = [c for c in log.columns if c not in (*keys, BATCH_ID)]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("v")
@@ -209,6 +222,31 @@ def current_state(spark: SparkSession, change_log: str, keys: Sequence[str]) ->
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def snapshot_state(
+    spark: SparkSession,
+    change_log: str,
+    keys: Sequence[str],
+    folder: str,
+    previous: tuple[str, int] | None = None,
+) -> tuple[str, int]:
+    """Write the current state to a new ``folder`` and return ``(folder, last_batch_id)``.
+
+    Run as a batch job beside the stream (say daily) so readers of a
+    long-running change log start from the latest snapshot instead of the
+    whole log.  Each snapshot is a new folder written once; the returned pair
+    is what :func:`current_state` takes.
+    """
+    log = spark.read.parquet(change_log)
+    last_batch = log.agg(F.max(BATCH_ID)).first()[0]
+    if previous is not None and last_batch is None:
+        last_batch = previous[1]
+    state = current_state(spark, change_log, keys, previous)
+    if last_batch is not None:
+        state = state.withColumn(BATCH_ID, F.lit(last_batch).cast("bigint"))
+    state.write.mode("errorifexists").parquet(folder)
+    return folder, last_batch
+
+
 def finished(state: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys..., avg_rating, n_ratings`` from a current state."""
     return state.select(

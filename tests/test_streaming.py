@@ -122,3 +122,24 @@ def test_final_daily_stream_writes_closed_days_once(spark, odd_dir):
         if (day.toordinal() - 719163 + 1) * 86400 + 7 * 86400 <= (last_event.toordinal() - 719163) * 86400
     }
     assert closed <= set(days)
+
+
+def test_snapshot_then_later_changes_give_the_same_state(spark, odd_dir):
+    t = load_tables(spark, odd_dir)
+    root = tempfile.mkdtemp(prefix="snap-")
+    land, changes, ckpt = f"{root}/land", f"{root}/changes", f"{root}/ckpt"
+    _land(t.ratings, land, parts=[0, 1])
+    stream = running.rating_stream(spark, land, max_files_per_trigger=1)
+    running.start_change_log(running.movie_state_stream(stream), changes, ckpt, available_now=True).awaitTermination()
+    snapshot = running.snapshot_state(spark, changes, ["movie_id"], f"{root}/snapshot-1")
+    _land(t.ratings, land, parts=[2, 3])
+    stream = running.rating_stream(spark, land, max_files_per_trigger=1)
+    running.start_change_log(running.movie_state_stream(stream), changes, ckpt, available_now=True).awaitTermination()
+    from_snapshot = running.current_state(spark, changes, ["movie_id"], snapshot)
+    from_log = running.current_state(spark, changes, ["movie_id"])
+    assert_same_rows(spark_rows(from_snapshot), spark_rows(from_log))
+    second = running.snapshot_state(spark, changes, ["movie_id"], f"{root}/snapshot-2", snapshot)
+    assert second[1] > snapshot[1]
+    assert_same_rows(
+        spark_rows(running.current_state(spark, changes, ["movie_id"], second)), spark_rows(from_log)
+    )
