@@ -156,14 +156,42 @@ def rating_baseline_biases(
     return overall.unionByName(biases)
 
 
-def _checked_int(df: DataFrame, column: str) -> DataFrame:
-    """``column`` as a 32-bit id, which MLlib's ALS requires; larger ids are an error."""
-    return df.withColumn(
-        column,
-        F.when(F.col(column).between(0, INT_LIMIT), F.col(column).cast("int")).otherwise(
-            F.raise_error(F.lit(f"{column} outside the 32-bit range ALS accepts"))
-        ),
+def dense_index(df: DataFrame, column: str, index: str) -> DataFrame:
+    """``column, index``: each distinct non-null value numbered 0, 1, 2, ... in value order.
+
+    Numbering is ``zipWithIndex`` over the sorted distinct values: one job
+    counts each partition and every row then adds its partition's offset, so
+    no single task sees all values.
+    """
+    values = df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
+    numbered = values.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
+    return numbered.toDF(f"{column}: bigint, {index}: bigint")
+
+
+def _als_ids(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:
+    """``df`` with ``column`` as the 32-bit id ALS requires, and the index used, if any.
+
+    Ids already within 0..2^31-1 are used as they are; otherwise they are
+    renumbered densely, which fails only beyond 2^31 distinct ids.
+    """
+    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if bounds["lo"] is None or (bounds["lo"] >= 0 and bounds["hi"] <= INT_LIMIT):
+        return df.withColumn(column, F.col(column).cast("int")), None
+    index = dense_index(df, column, f"{column}_ix")
+    checked = F.when(F.col(f"{column}_ix") <= INT_LIMIT, F.col(f"{column}_ix").cast("int")).otherwise(
+        F.raise_error(F.lit(f"more distinct {column} values than ALS can number"))
+    )
+    renumbered = df.join(index, column).withColumn(column, checked).drop(f"{column}_ix")
+    return renumbered, index
+
+
+def _original_ids(df: DataFrame, column: str, index: DataFrame | None) -> DataFrame:
+    if index is None:
+        return df.withColumn(column, F.col(column).cast("bigint"))
+    restored = index.select(
+        F.col(f"{column}_ix").cast("int").alias(column), F.col(column).alias(f"_{column}")
     )
+    return df.join(restored, column).drop(column).withColumnRenamed(f"_{column}", column)
 
 
 @dataclass(frozen=True)
@@ -192,7 +220,8 @@ def als_user_recommendations(
         .groupBy("user_id", "movie_id")
         .agg(F.avg("rating").alias("rating"))
     )
-    pairs = _checked_int(_checked_int(pairs, "user_id"), "movie_id")
+    pairs, user_index = _als_ids(pairs, "user_id")
+    pairs, movie_index = _als_ids(pairs, "movie_id")
     als = ALS(
         userCol="user_id",
         itemCol="movie_id",
@@ -207,15 +236,16 @@ def als_user_recommendations(
     )
     model = als.fit(pairs)
     recs = model.recommendForAllUsers(settings.top_n)
-    return recs.select(
-        F.col("user_id").cast("bigint").alias("user_id"),
-        F.posexplode("recommendations").alias("pos", "rec"),
+    flat = recs.select(
+        "user_id", F.posexplode("recommendations").alias("pos", "rec")
     ).select(
         "user_id",
         (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.movie_id").cast("bigint").alias("movie_id"),
+        F.col("rec.movie_id").alias("movie_id"),
         F.col("rec.rating").cast("double").alias("predicted_rating"),
     )
+    flat = _original_ids(_original_ids(flat, "user_id", user_index), "movie_id", movie_index)
+    return flat.select("user_id", "rank", "movie_id", "predicted_rating")
 
 
 @dataclass(frozen=True)

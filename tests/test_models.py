@@ -101,3 +101,27 @@ def test_similarity_matches_reference_sql_for_any_blocking(spark, odd_dir, monke
     got = similarity.movie_similarity_top_k(load_tables(spark, odd_dir).ratings)
     expected = duck_rows(duck(odd_dir), reference_sql("movie_similarity_top_k"))
     assert_same_rows(spark_rows(got), expected)
+
+
+def test_recommendations_renumber_ids_beyond_32_bits(spark, tiny_dir):
+    from pyspark.sql import functions as F
+
+    t = load_tables(spark, tiny_dir)
+    # Shift every id past the 32-bit range, as ids of a very large catalogue would be.
+    shift = F.lit(10**12)
+    ratings = t.ratings.withColumn("user_id", F.col("user_id") + shift).withColumn(
+        "movie_id", F.col("movie_id") + shift
+    )
+    movies = t.movies.withColumn("movie_id", F.col("movie_id") + shift)
+    recs = modeling.als_user_recommendations(ratings, movies).collect()
+    assert recs
+    raters = {r[0] for r in ratings.where("rating BETWEEN 0.5 AND 5.0").select("user_id").collect()}
+    catalogue = {r[0] for r in movies.select("movie_id").collect()}
+    assert all(r["user_id"] in raters and r["movie_id"] in catalogue for r in recs)
+    assert min(r["movie_id"] for r in recs) > 2**31
+
+
+def test_dense_index_numbers_distinct_values_in_order(spark):
+    df = spark.createDataFrame([(5,), (10**15,), (5,), (None,), (-3,)], "v BIGINT")
+    got = sorted(tuple(r) for r in modeling.dense_index(df, "v", "ix").collect())
+    assert got == [(-3, 0), (5, 1), (10**15, 2)]
