@@ -24,9 +24,22 @@ from reelstats.operators.joins import catalogue_ids
 from reelstats.plans.breakdowns import user_genre_profile
 from reelstats.session import shared_dir
 
-def genre_key(genre: str):
-    """A column name for each genre text: genres differing only in case stay apart."""
-    return F.concat(F.lit("g"), F.hex(F.col(genre)))
+# Genres are hashed into this many feature slots, so the feature width is
+# fixed however many (dirty) genre names the catalogue holds.
+GENRE_BUCKETS = 64
+
+
+def genre_bucket(genre: str):
+    """Feature slot of a genre text (hashing; genres differing only in case are separate texts)."""
+    return F.pmod(F.xxhash64(F.col(genre)), F.lit(GENRE_BUCKETS)).cast("int")
+
+
+def _bucket_columns(value, prefix: str):
+    """One aggregate per genre slot: ``value`` summed over the rows of that slot (0 if none)."""
+    return [
+        F.sum(F.when(F.col("bucket") == b, value).otherwise(F.lit(0.0))).alias(f"{prefix}{b}")
+        for b in range(GENRE_BUCKETS)
+    ]
 
 
 # Ratings on the star scale used to fit models.
@@ -262,25 +275,22 @@ def user_taste_clusters(
 
     A user's feature for a genre is their average rating in it minus their
     overall average (0 where they rated none of it), so the clusters reflect
-    relative taste, not generosity.  Returns ``user_id, cluster, n_ratings``.
+    relative taste, not generosity.  Genres are hashed into a fixed number of
+    feature slots, so no genre list is gathered anywhere.  Returns
+    ``user_id, cluster, n_ratings``.
     """
     profile = user_genre_profile(ratings, movies).where(~F.isnan("avg_rating"))
     overall = profile.groupBy("user_id").agg(
         (F.sum(F.col("avg_rating") * F.col("n_ratings")) / F.sum("n_ratings")).alias("mean"),
         F.sum("n_ratings").alias("n_ratings"),
     )
-    wide = (
+    renamed = (
         profile.join(overall.select("user_id", "mean"), "user_id")
-        .withColumn("dev", F.col("avg_rating") - F.col("mean"))
-        .withColumn("genre_key", genre_key("genre"))
+        .select("user_id", genre_bucket("genre").alias("bucket"), (F.col("avg_rating") - F.col("mean")).alias("dev"))
         .groupBy("user_id")
-        .pivot("genre_key")
-        .agg(F.first("dev"))
-        .na.fill(0.0)
+        .agg(*_bucket_columns(F.col("dev"), "g"))
     )
-    genres = [c for c in wide.columns if c != "user_id"]
-    renamed = wide.select("user_id", *[F.col(f"`{g}`").alias(f"g{i}") for i, g in enumerate(genres)])
-    assembler = VectorAssembler(inputCols=[f"g{i}" for i in range(len(genres))], outputCol="features")
+    assembler = VectorAssembler(inputCols=[f"g{b}" for b in range(GENRE_BUCKETS)], outputCol="features")
     kmeans = KMeans(k=settings.k, maxIter=settings.max_iter, seed=settings.seed, featuresCol="features")
     model = Pipeline(stages=[assembler, kmeans]).fit(renamed)
     return (
@@ -367,7 +377,7 @@ def rating_prediction_model(
 
     Features: damped movie and user offsets learned from the training part,
     their log counts, the user's current gender, age band and occupation
-    (one-hot), and the movie's genres (one flag per genre).  The model is a
+    (one-hot), and the movie's genres (one flag per hashed genre slot).  The model is a
     linear regression.  Returns ``metric, value`` rows: held-out RMSE of the
     model and of the global-mean predictor, and the row counts of each part.
     """
@@ -376,14 +386,14 @@ def rating_prediction_model(
     profile = user_profile(users, occupations)
     genre_flags = (
         movies.select("movie_id", F.explode(split_genres("genres")).alias("genre"))
-        .withColumn("genre_key", genre_key("genre"))
+        .select("movie_id", genre_bucket("genre").alias("bucket"))
         .groupBy("movie_id")
-        .pivot("genre_key")
-        .agg(F.lit(1.0))
-    )
-    genre_cols = [c for c in genre_flags.columns if c != "movie_id"]
-    genre_flags = genre_flags.select(
-        "movie_id", *[F.col(f"`{g}`").alias(f"genre_{i}") for i, g in enumerate(genre_cols)]
+        .agg(
+            *[
+                F.max(F.when(F.col("bucket") == b, 1.0).otherwise(0.0)).alias(f"genre_{b}")
+                for b in range(GENRE_BUCKETS)
+            ]
+        )
     )
     train_x = _features(train, mu, movie_bias, user_bias, profile, genre_flags)
     test_x = _features(test, mu, movie_bias, user_bias, profile, genre_flags)
