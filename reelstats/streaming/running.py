@@ -4,9 +4,11 @@ Each stream keeps ``(rating_sum, n_ratings)`` per key in Spark's checkpointed
 state store and emits, per micro-batch, only the keys whose state changed
 (update mode).  A ``foreachBatch`` sink appends those changed rows, tagged with
 the batch id, to a change-log table.  The current result is, per key, the row
-of the latest batch.  A restarted query resumes from its checkpoint; a batch
-that is run again after a failure writes the same rows under the same batch
-id, so nothing is lost or counted twice.
+of the latest batch; snapshots of it bound what a reader of a long-running log
+has to read.  A restarted query resumes from its checkpoint; a batch that is
+run again after a failure writes the same rows under the same batch id, so
+nothing is lost or counted twice.  The daily figures also come as an
+append-only stream closed by an event-time watermark.
 """
 
 from __future__ import annotations
@@ -45,10 +47,12 @@ def running_state(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def movie_state_stream(ratings: DataFrame) -> DataFrame:
+    """Running state per movie id over counted ratings (movies absent from the catalogue kept)."""
     return running_state(counted(ratings).where(F.col("movie_id").isNotNull()), ["movie_id"])
 
 
 def yearly_state_stream(ratings: DataFrame) -> DataFrame:
+    """Running state per UTC rating year (``'unknown'`` for unreadable times)."""
     rows = counted(ratings).select(rating_year("ts").alias("rating_year"), "rating")
     return running_state(rows, ["rating_year"])
 
