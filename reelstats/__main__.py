@@ -19,6 +19,7 @@ from reelstats.session import build_session
 
 
 def job_names() -> list[str]:
+    """Names of all jobs that can be run."""
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -27,6 +28,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from command-line arguments; returns the exit status."""
     parser = argparse.ArgumentParser(prog="python -m reelstats", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?", help="job to run")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the parquet tables")

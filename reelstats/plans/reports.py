@@ -27,6 +27,7 @@ def report_lines(result: DataFrame, layout: Layout) -> DataFrame:
 
 
 def movie_rating_layout() -> Layout:
+    """Movie id (5), title cut to 30 (30), average (10), count."""
     return [
         (F.col("movie_id"), 5),
         (truncate_title("title"), 30),
@@ -36,6 +37,7 @@ def movie_rating_layout() -> Layout:
 
 
 def top_movie_layout() -> Layout:
+    """Whole title, average and count, unpadded."""
     return [
         (F.col("title"), None),
         (format_average("avg_rating"), None),
@@ -44,10 +46,12 @@ def top_movie_layout() -> Layout:
 
 
 def genre_layout() -> Layout:
+    """Genre (20), average (10), count."""
     return [(F.col("genre"), 20), (format_average("avg_rating"), 10), (F.col("n_ratings"), None)]
 
 
 def movie_gender_layout() -> Layout:
+    """Movie id (5), title (30), gender label (10), average (10), count."""
     return [
         (F.col("movie_id"), 5),
         (truncate_title("title"), 30),
@@ -58,6 +62,7 @@ def movie_gender_layout() -> Layout:
 
 
 def movie_age_group_layout() -> Layout:
+    """Movie id (5), title (30), age band (12), average (10), count."""
     return [
         (F.col("movie_id"), 5),
         (truncate_title("title"), 30),
@@ -68,6 +73,7 @@ def movie_age_group_layout() -> Layout:
 
 
 def occupation_layout() -> Layout:
+    """Occupation (25), average (10), count."""
     return [
         (F.col("occupation"), 25),
         (format_average("avg_rating"), 10),
@@ -76,6 +82,7 @@ def occupation_layout() -> Layout:
 
 
 def yearly_layout() -> Layout:
+    """Rating year (10), average (15), count."""
     return [
         (F.col("rating_year"), 10),
         (format_average("avg_rating"), 15),
@@ -101,24 +108,29 @@ def report_for(analysis: str, result: DataFrame) -> DataFrame:
 
 
 def movie_rating_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Report lines of the per-movie averages."""
     return report_for("movie_rating_stats", analyses.movie_rating_stats(ratings, movies))
 
 
 def top_movie_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The one report line of the top-rated movie (none if there is no candidate)."""
     return report_for("top_rated_movie", analyses.top_rated_movie(ratings, movies))
 
 
 def genre_rating_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Report lines of the per-genre averages, best first."""
     return report_for("genre_rating_stats", analyses.genre_rating_stats(ratings, movies))
 
 
 def movie_gender_report(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Report lines of the per-movie, per-gender averages, by movie id."""
     return report_for("movie_gender_stats", analyses.movie_gender_stats(ratings, users, movies))
 
 
 def movie_age_group_report(
     ratings: DataFrame, users: DataFrame, movies: DataFrame
 ) -> DataFrame:
+    """Report lines of the per-movie, per-age-band averages, by movie id."""
     return report_for(
         "movie_age_group_stats", analyses.movie_age_group_stats(ratings, users, movies)
     )
@@ -127,12 +139,14 @@ def movie_age_group_report(
 def occupation_rating_report(
     ratings: DataFrame, users: DataFrame, occupations: DataFrame
 ) -> DataFrame:
+    """Report lines of the per-occupation averages, by occupation."""
     return report_for(
         "occupation_rating_stats", analyses.occupation_rating_stats(ratings, users, occupations)
     )
 
 
 def yearly_rating_report(ratings: DataFrame) -> DataFrame:
+    """Report lines of the per-year averages, by year."""
     return report_for("yearly_rating_stats", analyses.yearly_rating_stats(ratings))
 
 

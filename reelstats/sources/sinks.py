@@ -25,6 +25,7 @@ QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
 def read_keyed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A keyed target table read with its declared schema."""
     return spark.read.schema(schema).parquet(folder)
 
 

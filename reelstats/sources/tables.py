@@ -71,4 +71,5 @@ class RatingTables:
 
 
 def load_tables(spark: SparkSession, tables_dir: str) -> RatingTables:
+    """The rating tables under ``tables_dir``; each property returns a lazy read of its table."""
     return RatingTables(spark, tables_dir)
