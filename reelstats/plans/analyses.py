@@ -40,13 +40,29 @@ def movie_state(ratings: DataFrame) -> DataFrame:
     return rating_state(rated, ["movie_id"])
 
 
+def movie_stats_from_state(state: DataFrame, movies: DataFrame) -> DataFrame:
+    """:func:`movie_rating_stats` from an already computed :func:`movie_state`."""
+    titled = state.join(movies.select("movie_id", "title"), "movie_id")
+    return finish(titled, ["movie_id", "title"])
+
+
 def movie_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Average and count per rated movie, with one row per catalogue row of that movie.
 
     Ratings of movies missing from the catalogue, and unrated movies, give no row.
     """
-    titled = movie_state(ratings).join(movies.select("movie_id", "title"), "movie_id")
-    return finish(titled, ["movie_id", "title"])
+    return movie_stats_from_state(movie_state(ratings), movies)
+
+
+def top_from_stats(stats: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
+    """:func:`top_rated_movie` from :func:`movie_rating_stats` rows."""
+    candidates = stats.where(
+        (F.col(N_RATINGS) >= min_ratings) & ~F.isnan(F.col("avg_rating"))
+    )
+    return top_one(
+        candidates,
+        [F.col("avg_rating").desc(), F.col("movie_id").asc(), F.col("title").asc()],
+    )
 
 
 def top_rated_movie(
@@ -57,14 +73,7 @@ def top_rated_movie(
     Ties go to the smallest movie id, then the smallest title.  NaN averages are
     not candidates.  No candidate gives no row.
     """
-    stats = movie_rating_stats(ratings, movies)
-    candidates = stats.where(
-        (F.col(N_RATINGS) >= min_ratings) & ~F.isnan(F.col("avg_rating"))
-    )
-    return top_one(
-        candidates,
-        [F.col("avg_rating").desc(), F.col("movie_id").asc(), F.col("title").asc()],
-    )
+    return top_from_stats(movie_rating_stats(ratings, movies), min_ratings)
 
 
 def genre_state(state: DataFrame, movies: DataFrame, keys: list[str]) -> DataFrame:
@@ -81,14 +90,19 @@ def genre_state(state: DataFrame, movies: DataFrame, keys: list[str]) -> DataFra
     return merge_state(spread, [*keys, "genre"])
 
 
-def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Average and count per genre, best first, then by genre."""
-    per_genre = genre_state(movie_state(ratings), movies, [])
+def genre_stats_from_state(state: DataFrame, movies: DataFrame) -> DataFrame:
+    """:func:`genre_rating_stats` from an already computed :func:`movie_state`."""
+    per_genre = genre_state(state, movies, [])
     return finish(per_genre, ["genre"]).orderBy(
         F.col("avg_rating").desc(), F.col("genre").asc()
     )
 
 
+def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Average and count per genre, best first, then by genre."""
+    return genre_stats_from_state(movie_state(ratings), movies)
+
+
 def movie_attribute_state(
     ratings: DataFrame, users: DataFrame, attribute: str, expression
 ) -> DataFrame:
@@ -166,13 +180,23 @@ def yearly_rating_stats(ratings: DataFrame) -> DataFrame:
 
 
 def all_analyses(
-    ratings: DataFrame, movies: DataFrame, users: DataFrame, occupations: DataFrame
+    ratings: DataFrame,
+    movies: DataFrame,
+    users: DataFrame,
+    occupations: DataFrame,
+    movie_totals: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The seven analyses over one set of inputs, by name."""
+    """The seven analyses over one set of inputs, by name.
+
+    ``movie_totals``, a materialised :func:`movie_state` of ``ratings``, lets
+    the per-movie, top-movie and genre analyses share one aggregation.
+    """
+    state = movie_totals if movie_totals is not None else movie_state(ratings)
+    per_movie = movie_stats_from_state(state, movies)
     return {
-        "movie_rating_stats": movie_rating_stats(ratings, movies),
-        "top_rated_movie": top_rated_movie(ratings, movies),
-        "genre_rating_stats": genre_rating_stats(ratings, movies),
+        "movie_rating_stats": per_movie,
+        "top_rated_movie": top_from_stats(per_movie),
+        "genre_rating_stats": genre_stats_from_state(state, movies),
         "movie_gender_stats": movie_gender_stats(ratings, users, movies),
         "movie_age_group_stats": movie_age_group_stats(ratings, users, movies),
         "occupation_rating_stats": occupation_rating_stats(ratings, users, occupations),

@@ -78,7 +78,13 @@ def run_rating_analyses(
         {"ratings": ratings, "movies": movies, "users": users, "occupations": occupations},
         run_folder,
     )
-    results = analyses.all_analyses(t["ratings"], t["movies"], t["users"], t["occupations"])
+    # The per-movie totals feed three analyses; write them once and share them.
+    totals_path = f"{run_folder}/_inputs/movie_totals"
+    analyses.movie_state(t["ratings"]).write.parquet(totals_path)
+    results = analyses.all_analyses(
+        t["ratings"], t["movies"], t["users"], t["occupations"],
+        movie_totals=spark.read.parquet(totals_path),
+    )
     counts = []
     for name, result in results.items():
         path = f"{run_folder}/{name}"
