@@ -60,15 +60,30 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def runs(data: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """First digit, second digit, first suffix and number of suffixes of each run in a text."""
+def runs(data: bytes, length: int) -> Iterator[dict[str, np.ndarray]]:
+    """The runs of a text: digits, first suffix, number of suffixes.
+
+    ``twice`` tells that a run may hold one suffix several times, since the block that is
+    its first digit stands in it more than once.
+    """
+    reach = length - BLOCK + 1
     for start in range(0, len(data) - length + 1, AT_ONCE):
         part = np.frombuffer(data[start : start + AT_ONCE + length - 1], np.uint8)
-        keys = lowest(digests(part, BLOCK), length - BLOCK + 1)
+        blocks = digests(part, BLOCK)
+        keys = lowest(blocks, reach)
         first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
         counts = np.diff(first, append=len(keys))
         whole = np.add.reduceat(mixed(digests(part, length, 1)), first) + counts.astype(np.uint64)
-        yield keys[first].view(np.int64), whole.view(np.int64), start + first, counts
+        edge = np.full(reach - 1, ~np.uint64(0))
+        chosen = blocks[~lowest(np.concatenate((edge, ~keys, edge)), reach) == blocks]
+        again = chosen[1:][chosen[1:] == chosen[:-1]]
+        yield {
+            "digit": keys[first].view(np.int64),
+            "whole": whole.view(np.int64),
+            "first": start + first,
+            "suffixes": counts,
+            "twice": np.isin(keys[first], again),
+        }
 
 
 def repeated(texts: list[bytes], length: int) -> list[np.ndarray]:
@@ -108,29 +123,28 @@ def remove_repeats(
     kind = docs.schema[id_col].dataType.simpleString()
 
     def find_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["digit", "whole", "first", "suffixes"]
         for frame in frames:
-            for doc_id, text in zip(frame["id"], frame["text"]):
-                for found in runs(text, length):
-                    yield pd.DataFrame(dict(zip(columns, found))).assign(id=doc_id)
+            found = [(i, one) for i, text in enumerate(frame["text"]) for one in runs(text, length)]
+            if found:
+                columns = {c: np.concatenate([one[c] for _, one in found]) for c in found[0][1]}
+                owner = np.repeat([i for i, _ in found], [len(one["first"]) for _, one in found])
+                yield pd.DataFrame(columns).assign(id=frame["id"].to_numpy()[owner])
 
     # First and second digit: groups of one go, and so do questions about runs that all agree.
-    plain = f"digit long, whole long, first int, suffixes int, id {kind}"
+    plain = f"digit long, whole long, first int, suffixes int, twice boolean, id {kind}"
     found = stored(texts.mapInPandas(find_runs, plain), "repeat-runs")
-    # A run longer than one block can make it holds that block twice, so may repeat itself.
-    inside = F.max("suffixes") > length - BLOCK + 1
     groups = (
         found.groupBy("digit")
         .agg(
             F.count("*").alias("n"),
             F.min("whole").alias("low"),
             F.max("whole").alias("high"),
-            inside.alias("inside"),
+            F.max("twice").alias("twice"),
         )
-        .where("n > 1 or inside")
+        .where("n > 1 or twice")
     )
     shared = stored(
-        found.join(groups, "digit").select(
+        found.drop("twice").join(groups, "digit").select(
             "id", "first", "suffixes", "digit", "n", F.expr("n > 1 and low = high").alias("alike")
         ),
         "repeat-shared",
@@ -139,16 +153,17 @@ def remove_repeats(
     # Third digit: runs that agree in part, with the bytes that they cover.
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for doc_id, text, found in zip(frame["id"], frame["text"], frame["runs"]):
-                one = pd.DataFrame([r.asDict() if hasattr(r, "asDict") else r for r in found])
-                ends = one["first"] + one["suffixes"] + length - 1
-                one["bytes"] = [text[a:b] for a, b in zip(one["first"], ends)]
-                yield one[["digit", "n", "first", "bytes"]].assign(id=doc_id)
+            counts = frame["first"].map(len)
+            one = {c: np.concatenate(frame[c]) for c in ("digit", "n", "first", "suffixes")}
+            texts = np.repeat(frame["text"].to_numpy(), counts)
+            ends = one["first"] + one.pop("suffixes") + length - 1
+            pieces = [text[a:b] for text, a, b in zip(texts, one["first"], ends)]
+            yield pd.DataFrame(one | {"bytes": pieces, "id": np.repeat(frame["id"], counts)})
 
     unsure = shared.where("not alike")
     by_text = unsure.groupBy("id").agg(
         F.collect_list(F.struct("digit", "n", "first", "suffixes")).alias("runs")
-    )
+    ).select("id", "runs.digit", "runs.n", "runs.first", "runs.suffixes")
     pieces = stored(
         texts.join(by_text, "id").mapInPandas(
             cut, f"digit long, n long, first int, bytes binary, id {kind}"
