@@ -13,6 +13,7 @@ task attempts are in no manifest and are never read.
 from __future__ import annotations
 
 import functools
+import os
 import struct
 import uuid
 from collections.abc import Iterator
@@ -31,28 +32,43 @@ from reelstats.llm.elias_fano import EliasFano
 MAGIC = b"TOKSHRD1"
 HEADER = struct.Struct("<8sqQQQQ")  # magic, smallest id, id bytes, then bytes of each section
 SHARD_IDS = 32_000_000  # a shard is closed once it holds so many token ids
+WORDS = 20_000  # words that are encoded together
 BATCH_IDS = 4_000_000  # token ids of documents that are read together
 MANIFEST = "part int, shard int, path string, n_docs long, n_ids long"
 
 
 class WordTokenizer(CachedEncoder):
-    """A tokenizers file whose model never joins text across white space."""
+    """A tokenizers file for lower-case words, which never joins text across white space."""
 
     chunk = WORD
 
     def __init__(self, path: str):
         super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a Spark task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def learn(self, chunks: set[str]) -> None:
-        words = list(chunks)
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.cache.update(
-            (word, np.array(one.ids, self.dtype).tobytes()) for word, one in zip(words, found)
-        )
+        # Punctuation after an unaccented letter is a word of its own, and case does not matter,
+        # so most new chunks are made of parts that are known or needed once.
+        parts = {}
+        for chunk in chunks:
+            stem = chunk.rstrip(".,;:!?")
+            if stem and stem[-1].isascii() and stem[-1].isalpha():
+                parts[chunk] = (stem.lower() if stem.isascii() else stem, chunk[len(stem) :])
+            else:
+                parts[chunk] = (chunk, "")
+        new = [p for p in {p for pair in parts.values() for p in pair} if p not in self.cache]
+        for start in range(0, len(new), WORDS):
+            words = new[start : start + WORDS]
+            found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            self.cache.update(
+                (word, np.array(one.ids, self.dtype).tobytes()) for word, one in zip(words, found)
+            )
+        for chunk, (stem, tail) in parts.items():
+            self.cache[chunk] = self.cache[stem] + self.cache[tail]
 
 
 @functools.lru_cache(maxsize=1)
