@@ -545,7 +545,8 @@ def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_min_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-movie figures of movies with at least five counted ratings."""
-    return steps.filter_min_ratings(steps.mean_by_key(load_tables(spark, tables_dir).ratings))
+    rated = load_tables(spark, tables_dir).ratings.where("movie_id IS NOT NULL")
+    return steps.filter_min_ratings(steps.mean_by_key(rated))
 
 
 def join_movie_titles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.labels import age_group
-from reelstats.operators.joins import bounded_broadcast
 
 LATEST = "_latest"
 
@@ -51,7 +50,7 @@ def occupations_current(occupations: DataFrame) -> DataFrame:
 def occupation_names(occupations: DataFrame) -> DataFrame:
     """``occupation_id -> occupation`` from the latest line of each code, broadcast when bounded."""
     names = latest_by(occupations, "occupation_id", columns=["occupation"])
-    return bounded_broadcast(names)
+    return names
 
 
 def name_occupation(occupation_id: str = "occupation_id", name: str = "occupation"):

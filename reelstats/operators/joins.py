@@ -1,7 +1,6 @@
 """Join helpers.
 
-Only a side whose size has been checked is hinted for broadcast.  Every other
-join is left to Spark: with adaptive execution it broadcasts a side whose
+No side is hinted for broadcast.  Joins are left to Spark: with adaptive execution it broadcasts a side whose
 measured shuffle output is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``
 and otherwise sort-merge joins, splitting skewed partitions of a hot key.
 """
@@ -13,21 +12,6 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.labels import split_genres
 
-# Largest row count of a dimension that may be broadcast on a hint.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` if it has at most ``max_rows`` rows.
-
-    The check stops after ``max_rows + 1`` rows of ``df``, so it stays cheap
-    even when the answer is no; a larger side is left to Spark's own join
-    selection.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def movie_genre_weights(movies: DataFrame) -> DataFrame:
     """``movie_id, genre, n_genre_rows``: how many (movies row, list element) give each pair.

@@ -104,7 +104,8 @@ def export_ratings_by_year(spark: SparkSession, ratings: DataFrame, folder: str)
 
     The counts are read back from what was written.
     """
-    ratings.withColumn("rating_year", rating_year("ts")).write.option(
+    # Rebalancing gathers each small year into one file and splits a busy one.
+    ratings.withColumn("rating_year", rating_year("ts")).hint("rebalance", "rating_year").write.option(
         "maxRecordsPerFile", MAX_RECORDS_PER_FILE
     ).partitionBy("rating_year").parquet(folder)
     written = spark.read.schema(f"{RATINGS_SCHEMA}, rating_year STRING").parquet(folder)

@@ -19,9 +19,6 @@ from reelstats.operators.joins import movie_genre_weights
 from reelstats.plans.analyses import MIN_RATINGS
 from reelstats.session import shared_dir
 
-# Relative standard deviation asked of the distinct-count sketches; Spark
-# sizes the sketch from it (0.015 gives 2^13 registers, about 1.2% error).
-DISTINCT_RSD = 0.015
 HEAVY_HITTER_SHARE = 0.01
 
 
@@ -50,23 +47,26 @@ def rating_value_distribution(ratings: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct raters per movie, from a HyperLogLog++ sketch per movie."""
-    return (
-        counted(ratings)
-        .where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("est_raters"))
-    )
+def _distinct_users(rows: DataFrame, group: str, name: str) -> DataFrame:
+    """Distinct users per group, counted in two stages: pairs first, then users of each group.
 
+    Exact, and cheaper than sketches where most groups are small; a hot group's
+    pairs are spread by user before they are counted.
+    """
+    pairs = rows.groupBy(group, "user_id").agg(F.lit(1).alias("one"))
+    return pairs.groupBy(group).agg(F.count("user_id").cast("double").alias(name))
 
-def approx_distinct_users_per_year(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct active raters per rating year."""
-    return (
-        counted(ratings)
-        .groupBy(rating_year("ts").alias("rating_year"))
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("est_users"))
-    )
+
+def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
+    """Distinct raters per movie."""
+    rated = counted(ratings).where(F.col("movie_id").isNotNull())
+    return _distinct_users(rated.select("movie_id", "user_id"), "movie_id", "est_raters")
+
+
+def approx_distinct_users_per_year(ratings: DataFrame) -> DataFrame:
+    """Distinct active raters per rating year."""
+    rated = counted(ratings).select(rating_year("ts").alias("rating_year"), "user_id")
+    return _distinct_users(rated, "rating_year", "est_users")
 
 
 def value_quantiles(

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.labels import split_genres
@@ -24,30 +25,30 @@ from reelstats.operators.joins import catalogue_ids
 from reelstats.plans.breakdowns import user_genre_profile
 from reelstats.session import shared_dir
 
-# Genres are hashed into this many feature slots, so the feature width is
-# fixed however many (dirty) genre names the catalogue holds.
-GENRE_BUCKETS = 64
 
 
-def genre_bucket(genre: str):
-    """Feature slot of a genre text (hashing; genres differing only in case are separate texts)."""
-    return F.pmod(F.xxhash64(F.col(genre)), F.lit(GENRE_BUCKETS)).cast("int")
+def genre_slots(genres: DataFrame) -> tuple[DataFrame, int]:
+    """``genre, slot``: a feature slot of its own for each distinct genre text, and their number."""
+    slots = dense_index(genres, "genre", "slot").checkpoint()
+    return slots, slots.count()
 
 
-def _bucket_columns(value, prefix: str):
-    """One aggregate per genre slot: ``value`` summed over the rows of that slot (0 if none)."""
-    return [
-        F.sum(F.when(F.col("bucket") == b, value).otherwise(F.lit(0.0))).alias(f"{prefix}{b}")
-        for b in range(GENRE_BUCKETS)
-    ]
+def genre_vector(values: DataFrame, key: str, slots: DataFrame, n_slots: int) -> DataFrame:
+    """``key, genres``: one vector per key with each genre's ``value`` in its slot, 0 elsewhere."""
+    placed = values.join(slots, "genre").groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("known")
+    )
+    every_slot = F.sequence(F.lit(0).cast("bigint"), F.lit(n_slots - 1).cast("bigint"))
+    dense = F.transform(every_slot, lambda i: F.coalesce(F.try_element_at("known", i), F.lit(0.0)))
+    return placed.select(key, array_to_vector(dense).alias("genres"))
 
 
 # Ratings on the star scale used to fit models.
 MIN_STAR, MAX_STAR = 0.5, 5.0
 BIAS_REGULARISATION = 10.0
 # Stop when the residual norm is below this; the system's eigenvalues are at
-# least the regularisation, so every bias is then within 1e-6 of the exact one.
-BIAS_RESIDUAL_TOLERANCE = 1e-5
+# least the regularisation, so every bias is then within 5e-5 of the exact one.
+BIAS_RESIDUAL_TOLERANCE = 5e-4
 MAX_SOLVER_ITERATIONS = 200
 INT_LIMIT = 2**31 - 1
 
@@ -115,6 +116,7 @@ def rating_baseline_biases(
     normal equations.  The vectors live in a DataFrame with one row per user
     and movie; each iteration joins the pair table twice and checkpoints the
     result to the shared checkpoint folder, so the lineage stays one step long.
+    Raises ``RuntimeError`` if the tolerance is not reached in ``max_iterations``.
     Returns ``kind, id, bias``.
     """
     spark = ratings.sparkSession
@@ -162,6 +164,8 @@ def rating_baseline_biases(
             r_next.alias("r"),
             (r_next / F.col("diag") + F.lit(beta) * F.col("p")).alias("p"),
         )
+    if rr ** 0.5 >= tolerance:
+        raise RuntimeError(f"biases did not converge in {max_iterations} iterations")
     biases = state.select("kind", "id", F.col("x").alias("bias"))
     overall = spark.range(1).select(
         F.lit("global").alias("kind"), F.lit(0).cast("bigint").alias("id"), F.lit(mu).alias("bias")
@@ -172,35 +176,34 @@ def rating_baseline_biases(
 def dense_index(df: DataFrame, column: str, index: str) -> DataFrame:
     """``column, index``: each distinct non-null value numbered 0, 1, 2, ... in value order.
 
-    Numbering is ``zipWithIndex`` over the sorted distinct values: one job
-    counts each partition and every row then adds its partition's offset, so
-    no single task sees all values.
+    Each partition of the sorted values numbers its own rows, and a small table
+    holds where each partition starts, so no single task sees all values.
     """
     values = df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
-    numbered = values.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    return numbered.toDF(f"{column}: bigint, {index}: bigint")
+    # The generated id holds the partition above bit 33 and the row below it.
+    own = F.monotonically_increasing_id()
+    placed = values.select(
+        column, F.shiftright(own, 33).alias("part"), own.bitwiseAND((1 << 33) - 1).alias("row")
+    ).checkpoint()
+    sizes = placed.groupBy("part").agg((F.max("row") + 1).alias("size"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
+    return placed.join(starts, "part").select(column, (F.col("start") + F.col("row")).alias(index))
 
 
-def _als_ids(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:
-    """``df`` with ``column`` as the 32-bit id ALS requires, and the index used, if any.
+def _als_ids(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """``df`` with ``column`` renumbered to the 32-bit ids ALS requires, and the index used.
 
-    Ids already within 0..2^31-1 are used as they are; otherwise they are
-    renumbered densely, which fails only beyond 2^31 distinct ids.
+    Fails only beyond 2^31 distinct ids.
     """
-    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if bounds["lo"] is None or (bounds["lo"] >= 0 and bounds["hi"] <= INT_LIMIT):
-        return df.withColumn(column, F.col(column).cast("int")), None
-    index = dense_index(df, column, f"{column}_ix")
+    index = dense_index(df, column, f"{column}_ix").checkpoint()
     checked = F.when(F.col(f"{column}_ix") <= INT_LIMIT, F.col(f"{column}_ix").cast("int")).otherwise(
         F.raise_error(F.lit(f"more distinct {column} values than ALS can number"))
     )
-    renumbered = df.join(index, column).withColumn(column, checked).drop(f"{column}_ix")
-    return renumbered, index
+    return df.join(index, column).withColumn(column, checked).drop(f"{column}_ix"), index
 
 
-def _original_ids(df: DataFrame, column: str, index: DataFrame | None) -> DataFrame:
-    if index is None:
-        return df.withColumn(column, F.col(column).cast("bigint"))
+def _original_ids(df: DataFrame, column: str, index: DataFrame) -> DataFrame:
     restored = index.select(
         F.col(f"{column}_ix").cast("int").alias(column), F.col(column).alias(f"_{column}")
     )
@@ -275,26 +278,25 @@ def user_taste_clusters(
 
     A user's feature for a genre is their average rating in it minus their
     overall average (0 where they rated none of it), so the clusters reflect
-    relative taste, not generosity.  Genres are hashed into a fixed number of
-    feature slots, so no genre list is gathered anywhere.  Returns
-    ``user_id, cluster, n_ratings``.
+    relative taste, not generosity.  Only ratings on the star scale count, so an
+    impossible one cannot form a cluster.  Returns ``user_id, cluster, n_ratings``.
     """
-    profile = user_genre_profile(ratings, movies).where(~F.isnan("avg_rating"))
+    shared_dir(ratings.sparkSession)
+    profile = user_genre_profile(star_ratings(ratings), movies).checkpoint()
     overall = profile.groupBy("user_id").agg(
         (F.sum(F.col("avg_rating") * F.col("n_ratings")) / F.sum("n_ratings")).alias("mean"),
         F.sum("n_ratings").alias("n_ratings"),
     )
-    renamed = (
-        profile.join(overall.select("user_id", "mean"), "user_id")
-        .select("user_id", genre_bucket("genre").alias("bucket"), (F.col("avg_rating") - F.col("mean")).alias("dev"))
-        .groupBy("user_id")
-        .agg(*_bucket_columns(F.col("dev"), "g"))
+    deviations = profile.join(overall.select("user_id", "mean"), "user_id").select(
+        "user_id", "genre", (F.col("avg_rating") - F.col("mean")).alias("value")
+    )
+    tastes = genre_vector(deviations, "user_id", *genre_slots(profile)).checkpoint()
+    kmeans = KMeans(
+        k=settings.k, maxIter=settings.max_iter, seed=settings.seed, featuresCol="genres"
     )
-    assembler = VectorAssembler(inputCols=[f"g{b}" for b in range(GENRE_BUCKETS)], outputCol="features")
-    kmeans = KMeans(k=settings.k, maxIter=settings.max_iter, seed=settings.seed, featuresCol="features")
-    model = Pipeline(stages=[assembler, kmeans]).fit(renamed)
+    model = kmeans.fit(tastes)
     return (
-        model.transform(renamed)
+        model.transform(tastes)
         .select("user_id", F.col("prediction").cast("int").alias("cluster"))
         .join(overall.select("user_id", "n_ratings"), "user_id")
     )
@@ -349,7 +351,9 @@ def _features(
     user_bias: DataFrame,
     profile: DataFrame,
     genre_flags: DataFrame,
+    n_slots: int,
 ) -> DataFrame:
+    no_genre = array_to_vector(F.array_repeat(F.lit(0.0), n_slots))
     return (
         rows.join(movie_bias, "movie_id", "left")
         .join(user_bias, "user_id", "left")
@@ -365,7 +369,7 @@ def _features(
             _category("gender"),
             _category("age_group"),
             _category("occupation"),
-            *[F.coalesce(c, F.lit(0.0)).alias(c) for c in genre_flags.columns if c != "movie_id"],
+            F.coalesce("genres", no_genre).alias("genres"),
         )
     )
 
@@ -377,26 +381,20 @@ def rating_prediction_model(
 
     Features: damped movie and user offsets learned from the training part,
     their log counts, the user's current gender, age band and occupation
-    (one-hot), and the movie's genres (one flag per hashed genre slot).  The model is a
+    (one-hot), and the movie's genres (one flag per genre).  The model is a
     linear regression.  Returns ``metric, value`` rows: held-out RMSE of the
     model and of the global-mean predictor, and the row counts of each part.
     """
+    shared_dir(ratings.sparkSession)
     train, test = holdout_split(ratings)
     mu, movie_bias, user_bias = _damped_means(train)
     profile = user_profile(users, occupations)
-    genre_flags = (
-        movies.select("movie_id", F.explode(split_genres("genres")).alias("genre"))
-        .select("movie_id", genre_bucket("genre").alias("bucket"))
-        .groupBy("movie_id")
-        .agg(
-            *[
-                F.max(F.when(F.col("bucket") == b, 1.0).otherwise(0.0)).alias(f"genre_{b}")
-                for b in range(GENRE_BUCKETS)
-            ]
-        )
-    )
-    train_x = _features(train, mu, movie_bias, user_bias, profile, genre_flags)
-    test_x = _features(test, mu, movie_bias, user_bias, profile, genre_flags)
+    listed = movies.select("movie_id", F.explode(split_genres("genres")).alias("genre")).distinct()
+    slots, n_slots = genre_slots(listed)
+    genre_flags = genre_vector(listed.withColumn("value", F.lit(1.0)), "movie_id", slots, n_slots)
+    # Fitting and both evaluations read the features, so they are joined once.
+    train_x = _features(train, mu, movie_bias, user_bias, profile, genre_flags, n_slots).checkpoint()
+    test_x = _features(test, mu, movie_bias, user_bias, profile, genre_flags, n_slots).checkpoint()
     categorical = ["gender", "age_group", "occupation"]
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical
@@ -406,9 +404,7 @@ def rating_prediction_model(
         outputCols=[f"{c}_vec" for c in categorical],
         handleInvalid="keep",
     )
-    numeric = ["b_m", "b_u", "log_n_m", "log_n_u"] + [
-        c for c in genre_flags.columns if c != "movie_id"
-    ]
+    numeric = ["b_m", "b_u", "log_n_m", "log_n_u", "genres"]
     assembler = VectorAssembler(
         inputCols=numeric + [f"{c}_vec" for c in categorical], outputCol="raw"
     )
@@ -426,8 +422,8 @@ def rating_prediction_model(
         [
             ("rmse_model", float(rmse_model)),
             ("rmse_global_mean", float(rmse_mean)),
-            ("n_train", float(train.count())),
-            ("n_test", float(test.count())),
+            ("n_train", float(train_x.count())),
+            ("n_test", float(test_x.count())),
         ],
         "metric STRING, value DOUBLE",
     )

@@ -24,6 +24,9 @@ OCCUPATION_FIELDS = ["occupation_id", "occupation"]
 # Optional column ordering the lines of each scanned file.
 POSITION = "line_position"
 
+# How a null is written, so that it is not read back as empty text.
+NULL_TEXT = r"\N"
+
 CSV_OPTIONS = {
     "header": "false",
     "sep": ",",
@@ -73,8 +76,15 @@ def scan_multi_file(
 
 
 def strict_cast(text: Column | str, data_type: str, name: str) -> Column:
-    """``text`` cast to ``data_type``; a value that does not convert fails the job."""
+    """``text`` cast to ``data_type``; a value that does not convert fails the job.
+
+    The null marker becomes null.
+    """
     value = F.col(text) if isinstance(text, str) else text
+    return F.when(value != NULL_TEXT, _converted(value, data_type, name))
+
+
+def _converted(value: Column, data_type: str, name: str) -> Column:
     return F.coalesce(
         value.try_cast(data_type),
         F.raise_error(F.concat(F.lit(f"{name}: not a {data_type}: '"), F.coalesce(value, F.lit("")), F.lit("'"))),
@@ -91,6 +101,11 @@ def cast_numeric(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
-def write_delimited(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headerless comma-separated text that :func:`scan_delimited` reads back."""
+def write_delimited(df: DataFrame, path: str, mark_nulls: bool = False) -> None:
+    """Write ``df`` as headerless comma-separated text that :func:`scan_delimited` reads back.
+
+    With ``mark_nulls`` a null is written as the null marker instead of as empty text.
+    """
+    if mark_nulls:
+        df = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT)).alias(c) for c in df.columns])
     df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)

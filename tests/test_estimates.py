@@ -26,7 +26,7 @@ def _rank_ok(below: int, upto: int, n: int, prob: float) -> bool:
     return upto >= target - slack and below + 1 <= target + slack
 
 
-@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
+@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir", "large_dir"])
 def test_distinct_raters_within_five_percent(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     got = {r[0]: r[1] for r in jobs.approx_distinct_raters_per_movie(spark, tables_dir).collect()}

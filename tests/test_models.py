@@ -78,7 +78,7 @@ def test_clusters_cover_each_rater_once(spark, tiny_dir):
     assert all(0 <= r[1] < modeling.ClusterSettings().k for r in clusters)
     raters = duck(tiny_dir).execute(
         "SELECT count(DISTINCT r.user_id) FROM ratings r JOIN movies m ON r.movie_id = m.movie_id "
-        "WHERE r.user_id IS NOT NULL AND r.rating IS NOT NULL AND NOT isnan(r.rating) "
+        "WHERE r.user_id IS NOT NULL AND r.rating BETWEEN 0.5 AND 5.0 "
         "AND m.genres IS NOT NULL"
     ).fetchone()[0]
     assert len(users) == raters
@@ -125,3 +125,28 @@ def test_dense_index_numbers_distinct_values_in_order(spark):
     df = spark.createDataFrame([(5,), (10**15,), (5,), (None,), (-3,)], "v BIGINT")
     got = sorted(tuple(r) for r in modeling.dense_index(df, "v", "ix").collect())
     assert got == [(-3, 0), (5, 1), (10**15, 2)]
+
+
+def test_every_genre_has_a_feature_of_its_own(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    genres = load_tables(spark, odd_dir).movies.select(F.explode(F.split("genres", r"\|")).alias("genre"))
+    slots, n_slots = modeling.genre_slots(genres)
+    rows = slots.collect()
+    assert len({r["genre"] for r in rows}) == len(rows) == n_slots
+    assert sorted(r["slot"] for r in rows) == list(range(n_slots))
+
+
+def test_biases_that_do_not_converge_are_an_error(spark, tiny_dir):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        modeling.rating_baseline_biases(load_tables(spark, tiny_dir).ratings, max_iterations=1)
+
+
+def test_an_impossible_rating_does_not_change_clusters(spark, tiny_dir):
+    t = load_tables(spark, tiny_dir)
+    one = t.ratings.where("rating = 4.0 AND user_id IS NOT NULL AND movie_id IS NOT NULL").limit(1)
+    from pyspark.sql import functions as F
+
+    spoiled = t.ratings.unionByName(one.withColumn("rating", F.lit(45.0)))
+    plain = modeling.user_taste_clusters(t.ratings, t.movies).collect()
+    assert sorted(plain) == sorted(modeling.user_taste_clusters(spoiled, t.movies).collect())

@@ -118,3 +118,12 @@ def test_current_users_upsert_is_idempotent(spark, odd_dir):
     again = catalogue.upsert_latest(current, users, "user_id", "line_no")
     assert_same_rows(spark_rows(current), spark_rows(catalogue.users_current(users)))
     assert_same_rows(spark_rows(again), spark_rows(current))
+
+
+def test_export_writes_few_files_from_many_partitions(spark, tiny_dir, tmp_path):
+    from reelstats.plans import batch
+    from reelstats.sources.tables import load_tables
+
+    ratings = load_tables(spark, tiny_dir).ratings.repartition(40)
+    years = batch.export_ratings_by_year(spark, ratings, str(tmp_path / "years")).count()
+    assert len(list((tmp_path / "years").rglob("part-*.parquet"))) <= 2 * years
