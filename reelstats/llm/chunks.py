@@ -9,8 +9,8 @@ from collections.abc import Iterable, Iterator
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 WORD = re.compile(f"[^{WHITE_SPACE}]+")
-CACHE_ENTRIES = 1_000_000  # chunks a worker remembers before it starts afresh
-BATCH_CHARS = 6_000_000  # characters whose new chunks are encoded together
+CACHE_ENTRIES = 400_000  # chunks a worker remembers before it starts afresh
+BATCH_CHARS = 3_000_000  # characters whose new chunks are encoded together
 
 
 def in_batches(texts: Iterable[str], limit: int = BATCH_CHARS) -> Iterator[list[str]]:
