@@ -87,6 +87,14 @@ def identifiers(text: Column, kind: str) -> Column:
     return F.when(F.contains(text, F.lit(NEEDED[kind])), spans).otherwise(none)
 
 
+def discloses(n: int) -> Column:
+    """Whether ``with_term`` documents tell enough of ``with_value`` ones, of ``n`` in all."""
+    information = F.log2(
+        F.col("together") * F.lit(float(n)) / (F.col("with_term") * F.col("with_value"))
+    )
+    return information >= DISCLOSURE * -F.log2(F.col("together") / F.lit(n + 1.0))
+
+
 def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Terms (``term``, in lower case) that disclose a protected value.
 
@@ -109,16 +117,22 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
         )
         .distinct()
     )
+    n = docs.count()
+    near = stored(near, "pii-contexts")
     terms = F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(WORD), 0))
-    by_context = (
-        near.withColumn("term", F.explode(terms))
-        .groupBy("value", "term", "context")
-        .agg(F.count_distinct("id").alias("together"))
-    )
+    beside = near.withColumn("term", F.explode(terms))
+    with_value = near.groupBy("value").agg(F.count_distinct("id").alias("with_value"))
+    # A term stands in at least the documents in which it is near some value.  Common words
+    # fail the test on that count alone, before they are looked for in all documents.
+    somewhere = beside.groupBy("term").agg(F.count_distinct("id").alias("with_term"))
     candidates = stored(
-        by_context.groupBy("value", "term")
-        .agg(F.count("*").alias("contexts"), F.sum("together").alias("together"))
-        .where(F.col("contexts") >= MIN_CONTEXTS),
+        beside.groupBy("value", "term")
+        .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("id").alias("together"))
+        .where(F.col("contexts") >= MIN_CONTEXTS)
+        .join(with_value, "value")
+        .join(somewhere, "term")
+        .where(discloses(n))
+        .drop("with_term"),
         "pii-candidates",
     )
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
@@ -128,19 +142,8 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
     )
-    with_value = near.select("value", "id").distinct().groupBy("value").agg(
-        F.count("*").alias("with_value")
-    )
-    n = docs.count()
-    information = F.log2(F.col("together") * F.lit(float(n)) / (F.col("with_term") * F.col("with_value")))
-    return stored(
-        candidates.join(with_term, "term")
-        .join(with_value, "value")
-        .where(information >= DISCLOSURE * -F.log2(F.col("together") / F.lit(n + 1.0)))
-        .select("term")
-        .distinct(),
-        "pii-terms",
-    )
+    revealing = candidates.join(with_term, "term").where(discloses(n)).select("term").distinct()
+    return stored(revealing, "pii-terms")
 
 
 def find_personal_data(
