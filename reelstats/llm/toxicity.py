@@ -52,22 +52,26 @@ def cells(words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def log_ratios(counts: dict[str, np.ndarray]) -> np.ndarray:
     """What each cell adds to the toxic log-likelihood less the ordinary one."""
-    table = {name: counts[name].reshape(NEAR, FAR, NEXT).astype(np.float32) for name in CLASSES}
-    seen = sum(table.values()) > 0
-    kinds = seen.sum(axis=1, dtype=np.float32)  # contexts in which a letter follows a near one
+    table = {name: counts[name].reshape(NEAR, FAR, NEXT) for name in CLASSES}
+    # Of each near context and next letter: how many far contexts they were seen in.
+    kinds = np.array(
+        [(sum(one[i] for one in table.values()) > 0).sum(axis=0) for i in range(NEAR)], np.float32
+    )
     overall = (kinds.sum(axis=0) + 1) / (kinds.sum() + NEXT)
-    varied = (kinds > 0).sum(axis=1, keepdims=True)
-    total = np.maximum(kinds.sum(axis=1, keepdims=True), 1)
-    left = np.where(varied > 0, DISCOUNT * varied / total, 1)
-    shared = np.maximum(kinds - DISCOUNT, 0) / total + left * overall
-    likelihood = {}
-    for name in ("toxic", "ordinary"):
-        own = table[name]
-        varied = (own > 0).sum(axis=2, keepdims=True)
-        total = np.maximum(own.sum(axis=2, keepdims=True), 1)
+
+    def smoothed(seen: np.ndarray, backoff: np.ndarray) -> np.ndarray:
+        """Discounted shares along the last axis, with what is left given to ``backoff``."""
+        varied = (seen > 0).sum(axis=-1, keepdims=True)
+        total = np.maximum(seen.sum(axis=-1, keepdims=True), 1)
         left = np.where(varied > 0, DISCOUNT * varied / total, 1)
-        likelihood[name] = np.maximum(own - DISCOUNT, 0) / total + left * shared[:, None, :]
-    return np.log(likelihood["toxic"] / likelihood["ordinary"]).astype(np.float32).ravel()
+        return np.maximum(seen - DISCOUNT, 0) / total + left * backoff
+
+    shared = smoothed(kinds, overall)
+    ratios = np.empty((NEAR, FAR, NEXT), np.float32)
+    for i in range(NEAR):  # a slice at a time, to keep the driver small
+        toxic, ordinary = (smoothed(table[name][i], shared[i]) for name in ("toxic", "ordinary"))
+        ratios[i] = np.log(toxic / ordinary)
+    return ratios.ravel()
 
 
 def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
