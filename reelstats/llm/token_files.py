@@ -17,6 +17,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,7 @@ MAGIC = b"TOKSHRD1"
 HEADER = struct.Struct("<8sqQQQQ")  # magic, smallest id, id bytes, then bytes of each section
 SHARD_IDS = 32_000_000  # a shard is closed once it holds so many token ids
 WORDS = 20_000  # words that are encoded together
+SEPARATOR = "|"  # stands between them
 BATCH_IDS = 4_000_000  # token ids of documents that are read together
 MANIFEST = "part int, shard int, path string, n_docs long, n_ids long"
 
@@ -48,27 +50,41 @@ class WordTokenizer(CachedEncoder):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # A byte-level vocabulary has an id for each byte, which stands for nothing else.
+        (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The packed ids of each word; none may hold the separator."""
+        text = f" {SEPARATOR} ".join([*words, ""])
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        ids = np.array(found.ids, self.dtype)
+        ends = np.flatnonzero(ids == self.separator)
+        packed, width = ids.tobytes(), self.dtype.itemsize
+        starts = [0, *((ends + 1) * width).tolist()]
+        return [packed[a:b] for a, b in zip(starts, (ends * width).tolist())]
+
     def learn(self, chunks: set[str]) -> None:
-        # Punctuation after an unaccented letter is a word of its own, and case does not matter,
-        # so most new chunks are made of parts that are known or needed once.
+        # Punctuation after a letter is a word of its own, and case does not matter, so most
+        # new chunks are made of parts that are known or needed once.
         parts = {}
         for chunk in chunks:
-            stem = chunk.rstrip(".,;:!?")
-            if stem and stem[-1].isascii() and stem[-1].isalpha():
+            stem = chunk.rstrip(punctuation)
+            if stem and stem[-1].isalpha():
                 parts[chunk] = (stem.lower() if stem.isascii() else stem, chunk[len(stem) :])
             else:
                 parts[chunk] = (chunk, "")
         new = [p for p in {p for pair in parts.values() for p in pair} if p not in self.cache]
+        for word in (w for w in new if not w or SEPARATOR in w):
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            self.cache[word] = np.array(ids, self.dtype).tobytes()
+        new = [word for word in new if word and SEPARATOR not in word]
         for start in range(0, len(new), WORDS):
             words = new[start : start + WORDS]
-            found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            self.cache.update(
-                (word, np.array(one.ids, self.dtype).tobytes()) for word, one in zip(words, found)
-            )
+            self.cache.update(zip(words, self.encode_words(words), strict=True))
         for chunk, (stem, tail) in parts.items():
-            self.cache[chunk] = self.cache[stem] + self.cache[tail]
+            if tail or chunk != stem:
+                self.cache[chunk] = self.cache[stem] + self.cache[tail]
 
 
 @functools.lru_cache(maxsize=1)
