@@ -50,6 +50,10 @@ class WordTokenizer(CachedEncoder):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Special tokens are cut out as they are written, so words with their marks stay whole.
+        special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = set(punctuation).intersection(special)
+        self.tails = "".join(set(punctuation) - self.marks)
         # A byte-level vocabulary has an id for each byte, which stands for nothing else.
         (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -69,8 +73,8 @@ class WordTokenizer(CachedEncoder):
         # new chunks are made of parts that are known or needed once.
         parts = {}
         for chunk in chunks:
-            stem = chunk.rstrip(punctuation)
-            if stem and stem[-1].isalpha():
+            stem = chunk.rstrip(self.tails)
+            if stem and stem[-1].isalpha() and self.marks.isdisjoint(stem):
                 parts[chunk] = (stem.lower() if stem.isascii() else stem, chunk[len(stem) :])
             else:
                 parts[chunk] = (chunk, "")
