@@ -31,6 +31,7 @@ DISCOUNT = 0.75
 MARGIN = 2.0  # a word counts by how much more than this its log-likelihoods differ
 CALIBRATION = 4  # the fold of labelled texts that sets the threshold, of FOLDS
 FOLDS = 5
+TRAINED = 500_000  # labelled texts, about, that train the models at most; few enough to broadcast
 WORD = re.compile(r"\w+")
 AT_ONCE = 4_000_000  # characters whose words are counted together
 
@@ -134,16 +135,20 @@ def toxicity(
     """``id_col``, ``held_out`` and ``score`` from 0 to 1 of every whole text; toxic from 0.5.
 
     ``labels`` give 0 or 1 for some ids.  Labels of fold 0 are never used; fold CALIBRATION
-    sets the threshold and the others train the two models.  Backoff counts come from all
-    texts.  Null and empty texts score 0, and so does everything if no label is usable.
-    One row per input row; a label that is restated as 1 counts as 1.
+    sets the threshold and the others train the two models, by a sample of about TRAINED
+    texts if there are more.  Backoff counts come from all texts.  Null and empty texts score
+    0, and so does everything if no label is usable.  One row per input row; a label that is
+    restated as 1 counts as 1.
     """
     known = labels.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
     known = known.where("label in (0, 1)").withColumn("fold", fold("id")).where("fold > 0")
+    known = known.checkpoint()
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     training = known.where(F.col("fold") != CALIBRATION)
+    share = min(1.0, TRAINED / max(1, training.count()))
+    training = training.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
     counted = (
-        texts.join(training, "id", "left")
+        texts.join(F.broadcast(training), "id", "left")
         .select("text", F.coalesce("label", F.lit(2)).cast("int").alias("class"))
         .mapInPandas(gather, "cell int, " + ", ".join(f"{name} long" for name in CLASSES))
         .groupBy("cell")
