@@ -33,6 +33,7 @@ class CachedEncoder:
     """
 
     chunk = SPACED_WORD
+    remembered = CACHE_ENTRIES
 
     def __init__(self) -> None:
         self.cache: dict[str, bytes] = {}
@@ -45,7 +46,7 @@ class CachedEncoder:
         """The packed ids of each text."""
         chunks = [self.chunk.findall(text) for text in texts]
         new = {c for found in chunks for c in found if c not in self.cache}
-        if new and len(self.cache) + len(new) > CACHE_ENTRIES:
+        if new and len(self.cache) + len(new) > self.remembered:
             self.cache.clear()
             new = {c for found in chunks for c in found}
         if new:

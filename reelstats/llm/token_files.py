@@ -43,6 +43,7 @@ class WordTokenizer(CachedEncoder):
     """A tokenizers file for lower-case words, which never joins text across white space."""
 
     chunk = WORD
+    remembered = 1_000_000  # about 250 MB
 
     def __init__(self, path: str):
         super().__init__()
