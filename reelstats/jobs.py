@@ -331,7 +331,9 @@ def latest_user_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _written_report(spark: SparkSession, name: str, lines: DataFrame) -> DataFrame:
-    reports.write_report(lines, run_dir(spark, name))
+    folder = run_dir(spark, name)
+    lines = lines.checkpoint()  # keeps the order, and the analysis runs once
+    reports.write_report(lines, folder)
     return lines
 
 

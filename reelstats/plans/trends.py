@@ -13,6 +13,7 @@ from reelstats.operators.aggregate import (
     counted,
     rating_state,
 )
+from reelstats.session import shared_dir
 
 TRAILING_MONTHS = 3
 
@@ -28,7 +29,8 @@ def monthly_moving_average(ratings: DataFrame, months: int = TRAILING_MONTHS) ->
     dated = counted(ratings).select(
         F.trunc(event_date("ts"), "month").alias("month"), "rating"
     ).where(F.col("month").isNotNull())
-    monthly = rating_state(dated, ["month"])
+    shared_dir(ratings.sparkSession)
+    monthly = rating_state(dated, ["month"]).checkpoint()  # a row a month, read three times below
     calendar = monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
     )
