@@ -3,104 +3,88 @@
 Both models spell words letter by letter, given the five letters before.  Each discounts
 its own class's counts and gives what is left to shared backoff counts, which come from all
 texts.  Where a class has seen too little to differ, both models therefore say the same,
-and rare expressions do not count.  A text's score compares its log-likelihoods under the
-two models, divided by its length.
+and rare expressions do not count.  A text's score sums by how much more than MARGIN the
+log-likelihoods of its words differ, divided by its number of words.
 
-Counts are held in a table of fixed size: a row for the two letters before, a column for the
-three letters before those, and a place for the next letter, all by hash.  Its size does not
-depend on the corpus, so it can be sent to every worker.
+Words are counted in a table, and letters with those before them in another.  Both hold
+every one that occurs, so different contexts never share counts however large the corpus is.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.chunks import in_batches
+from reelstats.llm.stored import stored
 
-NEAR, FAR, NEXT = 2048, 128, 32  # hashed contexts of two and of three letters, next letters
-CELLS = NEAR * FAR * NEXT
 CLASSES = ("ordinary", "toxic", "unlabelled")
 DISCOUNT = 0.75
 MARGIN = 2.0  # a word counts by how much more than this its log-likelihoods differ
 CALIBRATION = 4  # the fold of labelled texts that sets the threshold, of FOLDS
 FOLDS = 5
-TRAINED = 500_000  # labelled texts, about, that train the models at most; few enough to broadcast
-WORD = re.compile(r"\w+")
-AT_ONCE = 4_000_000  # characters whose words are counted together
-
-
-def cells(words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The table cell of each letter of each word, its end included, and how many each has."""
-    words = list(words)
-    text = "".join(f"\0\0\0\0\1{word}\2" for word in words)
-    letters = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    counts = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    at = np.arange(counts.sum()) + np.repeat(5 * np.arange(1, len(words) + 1), counts)
-    a, b, c, d, e, f = (letters[at - i] for i in (5, 4, 3, 2, 1, 0))
-    mix = np.uint64(0x9E3779B97F4A7C15)
-    near = ((d << np.uint64(21) | e) * mix) >> np.uint64(64 - 11)
-    far = ((a << np.uint64(42) | b << np.uint64(21) | c) * mix) >> np.uint64(64 - 7)
-    following = (f * mix) >> np.uint64(64 - 5)
-    return ((near * np.uint64(FAR) + far) * np.uint64(NEXT) + following).astype(np.int64), counts
-
-
-def log_ratios(counts: dict[str, np.ndarray]) -> np.ndarray:
-    """What each cell adds to the toxic log-likelihood less the ordinary one."""
-    table = {name: counts[name].reshape(NEAR, FAR, NEXT) for name in CLASSES}
-    # Of each near context and next letter: how many far contexts they were seen in.
-    kinds = np.array(
-        [(sum(one[i] for one in table.values()) > 0).sum(axis=0) for i in range(NEAR)], np.float32
+WORD = r"[\p{L}\p{N}_]+"
+
+
+def spelled(words: DataFrame) -> DataFrame:
+    """``words`` with a row for each letter, the end included: ``gram`` ends with the letter."""
+    # Neither ^ nor $ occurs in a word.
+    padded = F.concat(F.lit("^^^^^"), "word", F.lit("$"))
+    return words.withColumn("gram", F.explode(F.regexp_extract_all(padded, F.lit("(?=(.{6}))."), 1)))
+
+
+def smoothed(seen: str, context: Window, backoff: Column) -> Column:
+    """Discounted shares of ``seen`` within a context, with what is left given to ``backoff``."""
+    total = F.sum(seen).over(context)
+    varied = F.count_if(F.col(seen) > 0).over(context)
+    kept = F.greatest(F.col(seen) - DISCOUNT, F.lit(0.0)) + DISCOUNT * varied * backoff
+    return F.when(total > 0, kept / F.greatest(total, F.lit(1))).otherwise(backoff)
+
+
+def log_ratios(vocabulary: DataFrame) -> DataFrame:
+    """What each ``gram`` adds to the toxic log-likelihood less the ordinary one, if anything.
+
+    ``vocabulary`` has each ``word`` and how often it occurs in the texts of each class.
+    """
+    grams = stored(
+        spelled(vocabulary).groupBy("gram").agg(*(F.sum(name).alias(name) for name in CLASSES)),
+        "toxicity-grams",
+    )
+    # Of each two letters before and next letter: how many longer contexts they were seen in.
+    ending = F.substring("gram", 4, 3).alias("ending")
+    kinds = grams.groupBy(ending).agg(F.count("*").alias("kinds"))
+    letter = F.substring("ending", 3, 1).alias("letter")
+    letters = kinds.groupBy(letter).agg(F.sum("kinds").alias("all")).checkpoint()
+    size, total = letters.agg(F.count("*"), F.coalesce(F.sum("all"), F.lit(0))).first()
+    overall = (F.col("all") + 1) / F.lit(float(max(1, total + size)))
+    near = Window.partitionBy(F.substring("ending", 1, 2))
+    shared = stored(
+        kinds.withColumn("letter", letter)
+        .join(letters, "letter")
+        .select("ending", smoothed("kinds", near, overall).alias("shared")),
+        "toxicity-backoff",
+    )
+    context = Window.partitionBy(F.substring("gram", 1, 5))
+    toxic, ordinary = (smoothed(name, context, F.col("shared")) for name in ("toxic", "ordinary"))
+    ratios = (
+        grams.withColumn("ending", ending)
+        .join(shared, "ending")
+        .select("gram", F.log(toxic / ordinary).alias("ratio"))
+        .where("ratio <> 0")
     )
-    overall = (kinds.sum(axis=0) + 1) / (kinds.sum() + NEXT)
-
-    def smoothed(seen: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-        """Discounted shares along the last axis, with what is left given to ``backoff``."""
-        varied = (seen > 0).sum(axis=-1, keepdims=True)
-        total = np.maximum(seen.sum(axis=-1, keepdims=True), 1)
-        left = np.where(varied > 0, DISCOUNT * varied / total, 1)
-        return np.maximum(seen - DISCOUNT, 0) / total + left * backoff
-
-    shared = smoothed(kinds, overall)
-    ratios = np.empty((NEAR, FAR, NEXT), np.float32)
-    for i in range(NEAR):  # a slice at a time, to keep the driver small
-        toxic, ordinary = (smoothed(table[name][i], shared[i]) for name in ("toxic", "ordinary"))
-        ratios[i] = np.log(toxic / ordinary)
-    return ratios.ravel()
-
-
-def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of a partition's texts (``text``, ``class``) by table cell."""
-    table = np.zeros((len(CLASSES), CELLS), np.int32)
-    for frame in frames:
-        for row, texts in frame.groupby("class")["text"]:
-            for batch in in_batches(texts, AT_ONCE):
-                words = Counter(word for text in batch for word in WORD.findall(text.lower()))
-                at, lengths = cells(words)
-                times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), lengths)
-                table[row] += np.bincount(at, times, CELLS).astype(np.int32)
-    seen = np.flatnonzero(table.any(axis=0))
-    for at in np.array_split(seen, len(seen) // 100_000 + 1):
-        yield pd.DataFrame({"cell": at} | {name: table[i, at] for i, name in enumerate(CLASSES)})
-
-
-def evidence(texts: Iterable[str], ratios: np.ndarray) -> list[float]:
-    """For each text, how much likelier its words are in toxic texts, for each word it has."""
-    found = []
-    for batch in in_batches(texts, AT_ONCE):
-        words = [WORD.findall(text.lower()) for text in batch]
-        distinct = list({word for one in words for word in one})
-        at, lengths = cells(distinct)
-        sums = np.add.reduceat(ratios[at], np.cumsum(lengths) - lengths) if distinct else []
-        worth = dict(zip(distinct, np.maximum(np.asarray(sums) - MARGIN, 0).tolist()))
-        found += [sum(map(worth.get, one)) / max(1, len(one)) for one in words]
-    return found
+    return stored(ratios, "toxicity-ratios")
+
+
+def telling_words(vocabulary: DataFrame) -> DataFrame:
+    """Each ``word`` that is likelier in toxic texts by more than MARGIN, and its ``worth``."""
+    worth = F.sum("ratio") - MARGIN
+    found = (
+        spelled(vocabulary.select("word"))
+        .join(log_ratios(vocabulary), "gram")
+        .groupBy("word")
+        .agg(worth.alias("worth"))
+        .where("worth > 0")
+    )
+    return stored(found, "toxicity-words")
 
 
 def threshold(counted: list[tuple[float, int, int]]) -> float:
@@ -135,37 +119,31 @@ def toxicity(
     """``id_col``, ``held_out`` and ``score`` from 0 to 1 of every whole text; toxic from 0.5.
 
     ``labels`` give 0 or 1 for some ids.  Labels of fold 0 are never used; fold CALIBRATION
-    sets the threshold and the others train the two models, by a sample of about TRAINED
-    texts if there are more.  Backoff counts come from all texts.  Null and empty texts score
-    0, and so does everything if no label is usable.  One row per input row; a label that is
-    restated as 1 counts as 1.
+    sets the threshold and the others train the two models.  Backoff counts come from all
+    texts.  Null and empty texts score 0, and so does everything if no label is usable.  One
+    row per input row; a label that is restated as 1 counts as 1.
     """
     known = labels.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
     known = known.where("label in (0, 1)").withColumn("fold", fold("id")).where("fold > 0")
-    known = known.checkpoint()
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    training = known.where(F.col("fold") != CALIBRATION)
-    share = min(1.0, TRAINED / max(1, training.count()))
-    training = training.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
-    counted = (
-        texts.join(F.broadcast(training), "id", "left")
-        .select("text", F.coalesce("label", F.lit(2)).cast("int").alias("class"))
-        .mapInPandas(gather, "cell int, " + ", ".join(f"{name} long" for name in CLASSES))
-        .groupBy("cell")
-        .agg(*(F.sum(name).cast("double").alias(name) for name in CLASSES))
-        .toArrow()  # CELLS rows at most
+    known = stored(known, "toxicity-labels")
+    words = F.regexp_extract_all(F.lower(F.coalesce(text_col, F.lit(""))), F.lit(WORD), 0)
+    texts = docs.select(F.col(id_col).alias("id"), words.alias("words"))
+    label = F.coalesce("label", F.lit(2))
+    vocabulary = stored(
+        texts.join(known.where(F.col("fold") != CALIBRATION), "id", "left")
+        .select(F.explode("words").alias("word"), label.alias("class"))
+        .groupBy("word")
+        .agg(*(F.count_if(F.col("class") == i).alias(name) for i, name in enumerate(CLASSES))),
+        "toxicity-vocabulary",
     )
-    table = {name: np.zeros(CELLS, np.float32) for name in CLASSES}
-    for name in CLASSES:
-        table[name][counted["cell"].to_numpy()] = counted[name].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(log_ratios(table))
-
-    def weigh(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"id": frame["id"], "evidence": evidence(frame["text"], shared.value)})
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    weighed = texts.mapInPandas(weigh, f"id {kind}, evidence double").checkpoint()
+    weighed = (
+        texts.withColumn("row", F.monotonically_increasing_id())
+        .select("row", "id", F.explode_outer("words").alias("word"))
+        .join(telling_words(vocabulary), "word", "left")
+        .groupBy("row", "id")
+        .agg((F.coalesce(F.sum("worth"), F.lit(0.0)) / F.count("*")).alias("evidence"))
+        .drop("row")
+    ).checkpoint()
     # Counted on a logarithmic scale, so that the driver gets about a thousand rows.
     step = F.round(F.log(F.greatest("evidence", F.lit(1e-6))) * 50)
     judged = (

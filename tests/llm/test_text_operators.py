@@ -187,3 +187,13 @@ def test_toxicity_is_learnt_from_labels_that_are_not_held_out(spark, no_docs):
     unlabelled = toxicity.toxicity(table, known.limit(0)).collect()
     assert all(r.score == 0 for r in unlabelled)
     assert toxicity.toxicity(no_docs, known).count() == 0
+
+
+def test_letters_of_other_words_do_not_hide_a_toxic_word(spark):
+    # Made-up words: "grobnik" stands for an insult, and in a table of 2,048 x 128 hashed
+    # contexts the letters of the others would share its counts.
+    others = "gable ewdwpr wyfgro bwxrob jtrobn plebni cmrnik oqlik".split()
+    made = [(i, " ".join([*WORDS, *(others * 5 if i % 6 else ["grobnik"])]), int(i % 6 == 0)) for i in range(300)]
+    table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity(table.drop("toxic"), table.drop("text")).collect()}
+    assert all((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in made)
