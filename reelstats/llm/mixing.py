@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict, deque
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_PATTERNS = 100_000  # of a mixture that is planned on the driver; more are refused
-CLOSING = 64  # documents of each pattern that are tried for the last few words
 BUCKET_BITS = 16  # documents are counted by so many leading bits of their seeded order
 
 
@@ -91,6 +91,45 @@ def route(
     return given
 
 
+def draw(sized: DataFrame, gaps: DataFrame) -> DataFrame:
+    """``gaps`` with the words ``given`` by documents in order, ``until`` one would overfill.
+
+    ``gaps`` are (pattern, after, gap): only documents placed after ``after`` and no larger than
+    ``gap`` are drawn.  ``until`` is null if all of them fit; patterns without any are left out.
+    """
+    # Whole buckets are counted; only the one that overfills is looked at document by document.
+    fitting = (
+        sized.join(F.broadcast(gaps), "pattern")
+        .where("size between 1 and gap and (after is null or place > after)")
+        .withColumn("bucket", F.shiftright("place", 64 - BUCKET_BITS))
+    )
+    in_order = Window.partitionBy("pattern").orderBy("bucket")
+    last = (
+        fitting.groupBy("pattern", "after", "gap", "bucket")
+        .agg(F.sum("size").alias("words"))
+        .withColumn("so_far", F.sum("words").over(in_order))
+        .groupBy("pattern", "after", "gap")
+        .agg(
+            F.expr("min(bucket) filter (where so_far > gap)").alias("bucket"),
+            F.expr("coalesce(max(so_far) filter (where so_far <= gap), 0)").alias("before"),
+        )
+    ).checkpoint()
+    so_far = F.sum("size").over(Window.partitionBy("pattern").orderBy("place", "id"))
+    edge = (
+        fitting.select("pattern", "bucket", "place", "id", "size")
+        .join(F.broadcast(last.select("pattern", "bucket", "before", "gap")), ["pattern", "bucket"])
+        .withColumn("so_far", F.col("before") + so_far)
+        .groupBy("pattern")
+        .agg(
+            F.expr("min(place) filter (where so_far > gap)").alias("until"),
+            F.expr("max(so_far) filter (where so_far <= gap)").alias("within"),
+        )
+    )
+    return last.join(edge, "pattern", "left").select(
+        "pattern", "after", "gap", "until", F.coalesce("within", "before").alias("given")
+    )
+
+
 def mix(
     docs: DataFrame,
     weights: list[float],
@@ -119,11 +158,7 @@ def mix(
         .alias("size"),
         F.xxhash64(F.lit(seed), id_col).alias("place"),
     ).checkpoint()
-    bucket = F.shiftright("place", 64 - BUCKET_BITS)
-    counted = sized.groupBy("pattern", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
-    counted = counted.checkpoint()
-
-    totals = counted.groupBy("pattern").agg(F.sum("words").alias("words"))
+    totals = sized.groupBy("pattern").agg(F.sum("size").alias("words"))
     rows = totals.limit(MAX_PATTERNS + 1).collect()
     if len(rows) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} combinations of sources")
@@ -149,59 +184,28 @@ def mix(
         "pattern string, source_size long, target double, copies long, extra long",
     )
 
-    # The extra copies go to the documents first in seeded order.  Whole buckets are counted;
-    # only the bucket in which the extra words run out is looked at document by document.
-    earlier = Window.partitionBy("pattern").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("words").over(earlier.orderBy("bucket")), F.lit(0))
-    last = (
-        counted.withColumn("before", before)
-        .join(F.broadcast(plan.select("pattern", "extra")), "pattern")
-        .where("before < extra and before + words >= extra")
-        .select("pattern", "bucket", "before", "extra")
-    )
-    so_far = F.sum("size").over(Window.partitionBy("pattern").orderBy("place", "id"))
-    edge = (
-        sized.withColumn("bucket", bucket)
-        .join(F.broadcast(last), ["pattern", "bucket"])
-        .withColumn("so_far", F.col("before") + so_far)
-        .groupBy("pattern", "bucket", "before", "extra")
-        .agg(F.expr("max(struct(place, so_far)) filter (where so_far <= extra)").alias("end"))
-        # Where no document of the bucket fits, the copies end with the bucket before.
-        .select(
-            "pattern",
-            F.coalesce("end.place", F.shiftleft("bucket", 64 - BUCKET_BITS) - 1).alias("until"),
-            (F.col("extra") - F.coalesce("end.so_far", "before")).alias("gap"),
-        )
-    ).checkpoint()
-    # The next document in order would overfill the rest; later ones that fit close the gap.
-    largest = Window.partitionBy("pattern").orderBy(F.desc("size"), "place")
-    closing = (
-        sized.join(F.broadcast(edge), "pattern")
-        .where("place > until and size between 1 and gap")
-        .withColumn("nth", F.row_number().over(largest))
-        .where(F.col("nth") <= CLOSING)
-        .groupBy("pattern", "gap")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "place")), asc=False).alias("fits"))
-        .selectExpr(
-            "pattern",
-            """aggregate(fits, struct(gap as gap, cast(array() as array<bigint>) as places),
-                (done, next) -> if(next.size <= done.gap,
-                    struct(done.gap - next.size as gap,
-                           array_append(done.places, next.place) as places),
-                    done),
-                done -> done.places) as closing""",
+    # The extra copies go to the documents first in seeded order.  One that would overfill the
+    # rest is skipped, and drawing goes on among later ones that fit, until none does.
+    gaps = plan.where("extra > 0").selectExpr("pattern", "cast(null as long) as after", "extra as gap")
+    rounds = []
+    while (drawn := draw(sized, gaps).checkpoint()).count():
+        rounds.append(drawn)
+        gaps = drawn.where("until is not null and given < gap").selectExpr(
+            "pattern", "until as after", "gap - given as gap"
         )
-    )
-    edge = edge.join(closing, "pattern", "left").drop("gap")
+    extra = reduce(DataFrame.unionByName, rounds, drawn)  # the last one is empty
+    extra = extra.groupBy("pattern").agg(F.collect_list(F.struct("after", "until", "gap")).alias("draws"))
+    is_drawn = """exists(draws, d -> size <= d.gap and (d.after is null or place > d.after)
+                                     and (d.until is null or place < d.until))"""
     return (
         sized.join(F.broadcast(plan), "pattern")
-        .join(F.broadcast(edge), "pattern", "left")
+        .join(F.broadcast(extra), "pattern", "left")
         .select(
             F.col("id").alias(id_col),
             "pattern",
             "size",
             "source_size",
             "target",
-            F.expr("size * (copies + if(place <= until or array_contains(closing, place), 1, 0))").alias("taken"),
+            F.expr(f"size * (copies + if({is_drawn}, 1, 0))").alias("taken"),
         )
     )

@@ -146,6 +146,14 @@ def test_personal_data_and_the_terms_that_reveal_it(spark, no_docs):
     assert pii.find_personal_data(no_docs.select("doc_id", "text")).count() == 0
 
 
+def test_mix_goes_on_past_a_document_that_is_too_long(spark):
+    made = [(i, "word " * (5000 if i == 0 else 10)) for i in range(1001)]
+    table = spark.createDataFrame(made, "doc_id long, text string").withColumn("source", F.lit("a"))
+    for seed in range(3):
+        found = mixing.mix(table, [1.0], 0.3, seed=seed).collect()
+        assert sum(r.taken for r in found) == 4500
+
+
 def test_mix_meets_targets_with_whole_copies(docs, no_docs, texts):
     found = mixing.mix(docs, [5.0, 2.0, 1.0], 1.5).collect()
     assert len(found) == len(texts)
