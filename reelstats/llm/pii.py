@@ -102,6 +102,7 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     a term counts for a value only if it stands close by in MIN_CONTEXTS different
     surroundings, so copies of one document make no term revealing.
     """
+    # One character more shows whether a word is cut; at the ends of the text none is.
     near = (
         found.select("id", "text", F.explode(F.flatten(F.array(*KINDS))).alias("span"))
         .select(
@@ -109,10 +110,12 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
             F.col("span.value").alias("value"),
             F.expr(
                 f"""concat(
-                    regexp_replace(substring(text, greatest(span.start - {CONTEXT}, 0) + 1,
-                                             least(span.start, {CONTEXT})), '^\\\\S*', ''),
+                    regexp_replace(substring(text, greatest(span.start - {CONTEXT + 1}, 0) + 1,
+                                             least(span.start, {CONTEXT + 1})),
+                                   if(span.start > {CONTEXT}, '^\\\\S*', '^'), ''),
                     ' ',
-                    regexp_replace(substring(text, span.end + 1, {CONTEXT}), '\\\\S*$', ''))"""
+                    regexp_replace(substring(text, span.end + 1, {CONTEXT + 1}),
+                                   if(length(text) > span.end + {CONTEXT}, '\\\\S*$', '$'), ''))"""
             ).alias("context"),
         )
         .distinct()

@@ -146,6 +146,15 @@ def test_personal_data_and_the_terms_that_reveal_it(spark, no_docs):
     assert pii.find_personal_data(no_docs.select("doc_id", "text")).count() == 0
 
 
+def test_names_at_the_ends_of_a_text_are_terms_too(spark):
+    # All names and addresses are made up for this test.
+    made = [f"Zorblatt: zed@mail.example {w} Quibbin" for w in WORDS[:9]] + ["so zorblatt and quibbin"]
+    made += [f"nothing to see {w} here" for w in WORDS] * 40
+    table = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    listed = dict(pii.find_personal_data(table).select("doc_id", pii.listing((pii.TERM,))).collect())
+    assert listed[9] == "term:3:11,term:16:23"
+
+
 def test_mix_goes_on_past_a_document_that_is_too_long(spark):
     made = [(i, "word " * (5000 if i == 0 else 10)) for i in range(1001)]
     table = spark.createDataFrame(made, "doc_id long, text string").withColumn("source", F.lit("a"))
