@@ -11,7 +11,6 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Links to a host by name; links without one stay on their own host.
 LINKED_HOST = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 DAMPING = 0.85
-ROUNDS = 30
 SETTLED = 1e-6  # rounds end once all scores together change by less
 
 
@@ -53,7 +52,7 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     are (kind, host, target, share), where the shares of a host's links sum to 1.
     """
     scores = seeds
-    for _ in range(ROUNDS):
+    while True:  # each round changes the scores by at most DAMPING times the change before
         moved = scores.join(links, ["kind", "host"]).select(
             "kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score")
         )
@@ -70,8 +69,7 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
         )
         scores = following
         if (change or 0) < SETTLED:
-            break
-    return scores
+            return scores
 
 
 def judge(

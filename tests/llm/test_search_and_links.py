@@ -102,3 +102,10 @@ def test_rules_decide_and_links_judge_the_rest(spark):
         9: ("notbad.com", "/x/", None, "allow"),
     }
     assert url_filter.judge(table.limit(0), rules).count() == 0
+
+
+def test_distrust_reaches_the_far_end_of_a_chain(spark):
+    pages = [(i, f"http://h{i}.org/", f'<a href="http://h{i + 1}.org/">x</a>') for i in range(40)]
+    table = spark.createDataFrame(pages + [(40, "http://h40.org/", "")], "page_id long, url string, html string")
+    found = url_filter.judge(table, [url_filter.Rule("h40.org", "/", "block")])
+    assert {r.verdict for r in found.collect()} == {"block"}
