@@ -16,23 +16,37 @@ from reelstats.llm import bpe, jobs, mixing, pii, simhash, toxicity
 from reelstats.llm.stored import stored
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``key`` of id and text, as ids may be null or reused; null ids come last."""
+    return docs.withColumn(
+        "key",
+        F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("digest")),
+    )
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are not called toxic by a model learnt from the labelled ones."""
-    scores = toxicity.toxicity(docs, jobs.table(spark, tables_dir, "labels"))
-    toxic = scores.where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    hashed = docs.withColumn("digest", F.xxhash64("text"))
+    scores = toxicity.toxicity(hashed, jobs.table(spark, tables_dir, "labels"), keep=["digest"])
+    toxic = scores.where("score >= 0.5").select(F.col("doc_id").alias("id"), "digest").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (hashed["digest"] == toxic["digest"])
+    return hashed.join(toxic, same, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, words=3, distance=3)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document, that with the smallest id, of each group of near-duplicates.
+
+    Documents without an id, or with one that others have too, stay unless their texts are near.
+    """
+    groups = simhash.near_duplicates(keyed(docs), words=3, distance=3, id_col="key")
+    others = groups.where("not key <=> component_id").select(F.col("key").alias("other"))
+    kept = keyed(docs).dropDuplicates(["key"])
+    return kept.join(others, F.col("key").eqNullSafe(F.col("other")), "left_anti").select(docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind; ``n_chars`` follows the new text."""
-    clean = pii.find_personal_data(docs, keep=docs.columns).withColumn(
+    clean = pii.find_personal_data(keyed(docs), id_col="key", keep=docs.columns).withColumn(
         "text", F.when(F.col("text").isNotNull(), pii.redacted(F.col("text")))
     )
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(
@@ -42,10 +56,13 @@ def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: not at all, once or twice."""
-    taken = mixing.mix(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE).where("taken > 0")
-    copies = taken.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    taken = mixing.mix(keyed(docs), jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, id_col="key").where("taken > 0")
+    copies = taken.select(
+        F.col("key").alias("taken_key"), (F.col("taken") / F.col("size")).cast("int").alias("copies")
+    ).distinct()
     return (
-        docs.join(copies, "doc_id")
+        keyed(docs)
+        .join(copies, F.col("key").eqNullSafe(F.col("taken_key")))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(docs.columns)
     )

@@ -12,6 +12,8 @@ every one that occurs, so different contexts never share counts however large th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,9 +117,12 @@ def toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """``id_col``, ``held_out`` and ``score`` from 0 to 1 of every whole text; toxic from 0.5.
 
+    Columns named by ``keep`` follow.
+
     ``labels`` give 0 or 1 for some ids.  Labels of fold 0 are never used; fold CALIBRATION
     sets the threshold and the others train the two models.  Backoff counts come from all
     texts.  Null and empty texts score 0, and so does everything if no label is usable.  One
@@ -127,7 +132,7 @@ def toxicity(
     known = known.where("label in (0, 1)").withColumn("fold", fold("id")).where("fold > 0")
     known = stored(known, "toxicity-labels")
     words = F.regexp_extract_all(F.lower(F.coalesce(text_col, F.lit(""))), F.lit(WORD), 0)
-    texts = docs.select(F.col(id_col).alias("id"), words.alias("words"))
+    texts = docs.select(F.col(id_col).alias("id"), words.alias("words"), *keep)
     label = F.coalesce("label", F.lit(2))
     vocabulary = stored(
         texts.join(known.where(F.col("fold") != CALIBRATION), "id", "left")
@@ -138,9 +143,9 @@ def toxicity(
     )
     weighed = (
         texts.withColumn("row", F.monotonically_increasing_id())
-        .select("row", "id", F.explode_outer("words").alias("word"))
+        .select("row", "id", *keep, F.explode_outer("words").alias("word"))
         .join(telling_words(vocabulary), "word", "left")
-        .groupBy("row", "id")
+        .groupBy("row", "id", *keep)
         .agg((F.coalesce(F.sum("worth"), F.lit(0.0)) / F.count("*")).alias("evidence"))
         .drop("row")
     ).checkpoint()
@@ -157,4 +162,5 @@ def toxicity(
         F.col("id").alias(id_col),
         (fold("id") == 0).alias("held_out"),
         (F.col("evidence") / (F.col("evidence") + F.lit(middle))).alias("score"),
+        *keep,
     )
