@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import ann, bit_index, bpe, mixing, pii, repeats, simhash, token_files, toxicity, url_filter
+from reelstats.llm import (
+    ann,
+    bit_index,
+    bpe,
+    filter_audit,
+    mixing,
+    passages,
+    pii,
+    repeats,
+    simhash,
+    token_files,
+    toxicity,
+    url_filter,
+)
 from reelstats.session import run_dir
 
 END_OF_DOCUMENT = 2  # the token id that closes each document in token files
@@ -68,6 +81,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def later_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in passages seen earlier, and a digest of the others."""
+    return passages.remove_later_passages(table(spark, tables_dir, "documents"), length=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, for every order of them."""
+    labels = table(spark, tables_dir, "labels")
+    return filter_audit.audit_filters(spark, f"{tables_dir}/documents.parquet", labels)
+
+
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans of personal data in every document, and how many of each kind there are."""
     found = pii.find_personal_data(table(spark, tables_dir, "documents"))
