@@ -18,6 +18,7 @@ MIN_EVENT_SECOND = -62135596800
 MAX_EVENT_SECOND = 253402300799
 
 SECONDS_PER_DAY = 86400
+WHITE_SPACE = " \t\n\v\f\r"
 UNKNOWN = "unknown"
 
 
@@ -28,13 +29,17 @@ def _col(c: Column | str) -> Column:
 def event_second(ts: Column | str) -> Column:
     """Unix seconds of a readable ``ts``, else null.
 
-    Spark's cast from text to a 64-bit integer ignores surrounding white space,
-    accepts one leading sign and rejects anything but decimal digits (no
-    fraction, exponent or digit separators) and values beyond 64 bits, which is
-    exactly the readable form; the range check then bounds it to years 1-9999.
+    Spark's cast from text to a 64-bit integer accepts one leading sign and
+    rejects anything but decimal digits (no fraction, exponent or digit
+    separators) and values beyond 64 bits.  It would also ignore surrounding
+    control characters, so the text must begin with a sign or digit and end
+    with a digit.  The range check then bounds it to years 1-9999.
     """
-    secs = _col(ts).try_cast("bigint")
-    return F.when(secs.between(MIN_EVENT_SECOND, MAX_EVENT_SECOND), secs)
+    text = F.btrim(_col(ts), F.lit(WHITE_SPACE))
+    begins, ends = F.ascii(text), F.ascii(F.right(text, F.lit(1)))
+    secs = text.try_cast("bigint")
+    readable = begins.between(ord("+"), ord("9")) & ends.between(ord("0"), ord("9"))
+    return F.when(readable & secs.between(MIN_EVENT_SECOND, MAX_EVENT_SECOND), secs)
 
 
 def event_time(ts: Column | str) -> Column:

@@ -18,9 +18,12 @@ from reelstats.plans import (
     breakdowns,
     catalogue,
     distributions,
+    landed,
     modeling,
+    movie_stats,
     quality,
     rankings,
+    reception,
     reports,
     similarity,
     steps,
@@ -31,6 +34,7 @@ from reelstats.streaming import ingest as stream_ingest
 from reelstats.streaming import running
 from reelstats.sources.landing import bad_lines, good_lines, parse_rating_lines
 from reelstats.sources.tables import load_tables
+from reelstats.sources.text import text_dimensions
 
 
 def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,10 +43,12 @@ def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.movie_rating_stats(t.ratings, t.movies)
 
 
-def top_rated_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The best-rated movie among movies with at least five ratings (ties: smallest id, then title)."""
+def top_rated_movie(
+    spark: SparkSession, tables_dir: str, min_ratings: int = analyses.MIN_RATINGS
+) -> DataFrame:
+    """The best-rated movie among those with enough ratings (ties: smallest id, then title)."""
     t = load_tables(spark, tables_dir)
-    return analyses.top_rated_movie(t.ratings, t.movies)
+    return analyses.top_rated_movie(t.ratings, t.movies, min_ratings)
 
 
 def genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,6 +414,68 @@ def rating_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good_lines(parse_rating_lines(load_tables(spark, tables_dir).rating_lines))
 
 
+def landed_rating_analyses(
+    spark: SparkSession, tables_dir: str, min_ratings: int = 50, dimensions: str | None = None
+) -> DataFrame:
+    """The seven analyses over the rating lines as delivered, in one table.
+
+    ``dimensions`` is a folder of headerless ``movies.txt``, ``users.txt`` and
+    ``occupations.txt`` to use in place of the tables of these names.
+    """
+    t = load_tables(spark, tables_dir)
+    named = (
+        text_dimensions(spark, dimensions)
+        if dimensions
+        else {"movies": t.movies, "users": t.users, "occupations": t.occupations}
+    )
+    folder = run_dir(spark, "landed_rating_analyses")
+    return landed.landed_rating_analyses(
+        t.rating_lines, min_ratings=min_ratings, folder=folder, **named
+    )
+
+
+def movie_stats_refresh(
+    spark: SparkSession, tables_dir: str, table: str | None = None
+) -> DataFrame:
+    """Per-movie figures brought up to date with the landed rating lines.
+
+    ``table`` is the folder of the lasting table; it begins with the ratings
+    table if it does not exist yet.  Without it, a new one is made.
+    """
+    t = load_tables(spark, tables_dir)
+    folder = table or run_dir(spark, "movie_stats")
+    if not movie_stats.committed_runs(spark, folder):
+        movie_stats.start_movie_stats(t.ratings, folder)
+    movie_stats.land_rating_lines(t.rating_lines, folder)
+    return movie_stats.movie_stats(spark, folder)
+
+
+def landed_file_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file, its lines, those delivered more than once, and those quarantined."""
+    return landed.redelivery_report(load_tables(spark, tables_dir).rating_lines)
+
+
+def rating_prior_reception(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rating with the number and average of its movie's earlier ratings."""
+    return reception.prior_reception(load_tables(spark, tables_dir).ratings)
+
+
+def rater_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users who first rated in a month, how many rate in each later one."""
+    return reception.cohort_retention(load_tables(spark, tables_dir).ratings)
+
+
+def movie_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating and count per movie and month."""
+    return breakdowns.movie_monthly_trend(load_tables(spark, tables_dir).ratings)
+
+
+def films_under_several_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles listed under several movie ids, with the figures of their ratings together."""
+    t = load_tables(spark, tables_dir)
+    return catalogue.films_under_several_ids(t.ratings, t.movies)
+
+
 def rating_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines that fail parsing, with the first rule each breaks."""
     return bad_lines(parse_rating_lines(load_tables(spark, tables_dir).rating_lines))
@@ -501,6 +569,17 @@ def streaming_daily_rating_counts(spark: SparkSession, tables_dir: str) -> DataF
     return running.finished(state, ["rating_day"])
 
 
+def streaming_daily_rating_counts_final(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts and averages of the days that can no longer change."""
+    folder = run_dir(spark, "streaming_daily_rating_counts_final")
+    ratings = running.rating_stream(spark, _stream_path(tables_dir, "ratings"))
+    query = running.start_final_daily(
+        ratings, f"{folder}/days", f"{folder}/checkpoint", available_now=True
+    )
+    query.awaitTermination()
+    return spark.read.schema(running.FINAL_DAYS).parquet(f"{folder}/days")
+
+
 def streaming_top_rated_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top-rated movie kept current over the rating stream."""
     t = load_tables(spark, tables_dir)

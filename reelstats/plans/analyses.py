@@ -185,6 +185,7 @@ def all_analyses(
     users: DataFrame,
     occupations: DataFrame,
     movie_totals: DataFrame | None = None,
+    min_ratings: int = MIN_RATINGS,
 ) -> dict[str, DataFrame]:
     """The seven analyses over one set of inputs, by name.
 
@@ -195,7 +196,7 @@ def all_analyses(
     per_movie = movie_stats_from_state(state, movies)
     return {
         "movie_rating_stats": per_movie,
-        "top_rated_movie": top_from_stats(per_movie),
+        "top_rated_movie": top_from_stats(per_movie, min_ratings),
         "genre_rating_stats": genre_stats_from_state(state, movies),
         "movie_gender_stats": movie_gender_stats(ratings, users, movies),
         "movie_age_group_stats": movie_age_group_stats(ratings, users, movies),

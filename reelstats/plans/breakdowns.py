@@ -104,6 +104,13 @@ def movie_year_stats(ratings: DataFrame) -> DataFrame:
     return finish(rating_state(keyed, ["movie_id", "rating_year"]), ["movie_id", "rating_year"])
 
 
+def movie_monthly_trend(ratings: DataFrame) -> DataFrame:
+    """Average and count per movie id and UTC month ``'YYYY-MM'`` (or ``'unknown'``)."""
+    rated = counted(ratings).where(F.col("movie_id").isNotNull())
+    keyed = rated.select("movie_id", rating_month("ts").alias("rating_month"), "rating")
+    return finish(rating_state(keyed, ["movie_id", "rating_month"]), ["movie_id", "rating_month"])
+
+
 def monthly_rating_stats(ratings: DataFrame) -> DataFrame:
     """Average and count per UTC calendar month ``'YYYY-MM'`` (or ``'unknown'``)."""
     keyed = counted(ratings).select(rating_month("ts").alias("rating_month"), "rating")

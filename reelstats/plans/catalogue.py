@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.labels import split_genres
 from reelstats.functions.time import rating_year
 from reelstats.operators import dimensions
-from reelstats.operators.aggregate import counted
+from reelstats.operators.aggregate import N_RATINGS, RATING_SUM, counted, finish, rating_state
 from reelstats.plans.analyses import UNKNOWN
 
 users_current = dimensions.users_current
@@ -63,6 +63,34 @@ def conflicting_movie_ids(movies: DataFrame) -> DataFrame:
     return per_id.where(F.col("n_versions") >= 2)
 
 
+def films_under_several_ids(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Titles that several movie ids carry, with the figures of all their ratings together.
+
+    Titles are compared in lower case, without spaces around them and with
+    single spaces within.  Ratings are summed per movie first, so the join
+    with titles moves a row for each movie.
+    """
+    title_key = F.lower(F.regexp_replace(F.trim("title"), " +", " "))
+    titles = (
+        movies.where("movie_id is not null")
+        .select("movie_id", title_key.alias("title_key"))
+        .where("title_key <> ''")
+        .distinct()
+    )
+    rated = rating_state(counted(ratings).where("movie_id is not null"), ["movie_id"])
+    together = (
+        titles.join(rated, "movie_id", "left")
+        .groupBy("title_key")
+        .agg(
+            F.sort_array(F.collect_list("movie_id")).alias("movie_ids"),
+            F.sum(RATING_SUM).alias(RATING_SUM),
+            F.coalesce(F.sum(N_RATINGS), F.lit(0)).alias(N_RATINGS),
+        )
+        .where(F.size("movie_ids") > 1)
+    )
+    return finish(together, ["title_key", "movie_ids"])
+
+
 def unrated_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Catalogue movie ids with no counted rating."""
     rated = counted(ratings).select("movie_id").where(F.col("movie_id").isNotNull()).distinct()

@@ -37,13 +37,13 @@ _POS_INF = r"^(?i)\+?inf(inity)?\z"
 _NEG_INF = r"^(?i)-inf(inity)?\z"
 
 
-def _integer(text: Column) -> Column:
+def integer_of(text: Column) -> Column:
     """64-bit integer of trimmed text, null unless it is an optionally signed digit run in range."""
     trimmed = F.trim(text)
     return F.when(trimmed.rlike(_INTEGER), trimmed.try_cast("bigint"))
 
 
-def _rating(text: Column) -> Column:
+def number_of(text: Column) -> Column:
     """Double of trimmed text, null unless it is a decimal number or NaN/Infinity."""
     trimmed = F.trim(text)
     return (
@@ -62,9 +62,9 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     body = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = F.split(body, ",", -1)
     n_fields = F.size(fields)
-    user_id = _integer(F.try_element_at(fields, F.lit(1)))
-    movie_id = _integer(F.try_element_at(fields, F.lit(2)))
-    rating = _rating(F.try_element_at(fields, F.lit(3)))
+    user_id = integer_of(F.try_element_at(fields, F.lit(1)))
+    movie_id = integer_of(F.try_element_at(fields, F.lit(2)))
+    rating = number_of(F.try_element_at(fields, F.lit(3)))
     reason = (
         F.when(n_fields < 3, F.lit(TOO_FEW_FIELDS))
         .when(user_id.isNull(), F.lit(BAD_USER_ID))

@@ -15,6 +15,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.functions.time import WHITE_SPACE
+from reelstats.sources.landing import integer_of, number_of
+
 # Field names, in file order, of each delivered text file.
 MOVIE_FIELDS = ["movie_id", "title", "genres"]
 RATING_FIELDS = ["user_id", "movie_id", "rating", "ts"]
@@ -85,8 +88,10 @@ def strict_cast(text: Column | str, data_type: str, name: str) -> Column:
 
 
 def _converted(value: Column, data_type: str, name: str) -> Column:
+    text = F.btrim(value, F.lit(WHITE_SPACE))
+    number = number_of(text) if data_type.lower() in ("double", "float") else integer_of(text)
     return F.coalesce(
-        value.try_cast(data_type),
+        number.try_cast(data_type),
         F.raise_error(F.concat(F.lit(f"{name}: not a {data_type}: '"), F.coalesce(value, F.lit("")), F.lit("'"))),
     )
 
@@ -101,6 +106,30 @@ def cast_numeric(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def text_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """``movies``, ``users`` and ``occupations`` from ``movies.txt``, ``users.txt`` and ``occupations.txt``.
+
+    The files (or folders of files) are headerless.  A later line of a user or
+    occupation restates an earlier one, so ``line_no`` is the line's position.
+    Empty ages and occupation codes are null; other fields that should be
+    numbers and are not fail the job.
+    """
+
+    def read(name: str, fields: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+        lines = scan_delimited(spark, f"{folder.rstrip('/')}/{name}.txt", fields, with_position=True)
+        optional = [c for c in ("age", "occupation_id") if name == "users" and c in fields]
+        marked = lines.replace("", NULL_TEXT, subset=optional) if optional else lines
+        return cast_numeric(marked.withColumnRenamed(POSITION, "line_no"), types)
+
+    return {
+        "movies": read("movies", MOVIE_FIELDS, {"movie_id": "bigint"}).drop("line_no"),
+        "users": read(
+            "users", USER_FIELDS, {"user_id": "bigint", "age": "int", "occupation_id": "bigint"}
+        ),
+        "occupations": read("occupations", OCCUPATION_FIELDS, {"occupation_id": "bigint"}),
+    }
+
+
 def write_delimited(df: DataFrame, path: str, mark_nulls: bool = False) -> None:
     """Write ``df`` as headerless comma-separated text that :func:`scan_delimited` reads back.
 

@@ -8,7 +8,7 @@ of the latest batch; snapshots of it bound what a reader of a long-running log
 has to read.  A restarted query resumes from its checkpoint; a batch that is
 run again after a failure writes the same rows under the same batch id, so
 nothing is lost or counted twice.  The daily figures also come as an
-append-only stream closed by an event-time watermark.
+append-only table of days that can no longer change.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ from reelstats.operators.dimensions import user_occupation_lookup
 from reelstats.operators.joins import movie_genre_weights
 from reelstats.operators.ranking import top_one
 from reelstats.plans.analyses import MIN_RATINGS, UNKNOWN
+from reelstats.sources.sinks import table_exists
 from reelstats.sources.tables import RATINGS_SCHEMA
 
 BATCH_ID = "batch_id"
+FINAL_DAYS = "rating_day DATE, avg_rating DOUBLE, n_ratings BIGINT"
 LATE_AFTER_SECONDS = 7 * 86400
 
 
@@ -104,38 +106,22 @@ def daily_state_stream(ratings: DataFrame, late_after_seconds: int = LATE_AFTER_
     )
 
 
-def final_daily_stream(
+def day_totals_stream(
     ratings: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
 ) -> DataFrame:
-    """Daily event-time figures emitted once each day is final (for append-mode sinks).
-
-    Rows are accepted by the same per-row rule as :func:`daily_state_stream`.
-    The event-time watermark trails the latest event by the same allowance,
-    and one-day windows are closed when the watermark passes their end, so a
-    day is written exactly once.  Files must arrive in load order and carry no
-    events later than their load time; then the watermark never drops an
-    accepted row (its event is at most the allowance before its load, which is
-    no earlier than any event already seen).
+    """:func:`daily_state_stream` over all rows, those that are not accepted included.
+
+    They add nothing to a day's figures, but their ``loaded_at`` shows how far
+    loading has come.  Rows without a readable time share one row of state.
     """
     secs = event_second("ts")
-    accepted = (
-        counted(ratings)
-        .where(
-            secs.isNotNull()
-            & (F.unix_micros("loaded_at") <= (secs + F.lit(late_after_seconds)) * F.lit(1_000_000))
-        )
-        .select(F.timestamp_seconds(secs).alias("event_time"), "rating")
+    accepted = F.col("rating").isNotNull() & (
+        F.unix_micros("loaded_at") <= (secs + F.lit(late_after_seconds)) * F.lit(1_000_000)
     )
-    daily = (
-        accepted.withWatermark("event_time", f"{late_after_seconds} seconds")
-        .groupBy(F.window("event_time", "1 day").alias("day"))
-        .agg(F.sum("rating").alias(RATING_SUM), F.count(F.lit(1)).alias(N_RATINGS))
-    )
-    day_number = F.floor(F.unix_seconds(F.col("day.start")) / F.lit(86400)).cast("int")
-    return daily.select(
-        F.date_from_unix_date(day_number).alias("rating_day"),
-        (F.col(RATING_SUM) / F.col(N_RATINGS)).alias(AVG_RATING),
-        F.col(N_RATINGS),
+    return ratings.groupBy(event_date("ts").alias("rating_day")).agg(
+        F.sum(F.when(accepted, F.col("rating"))).alias(RATING_SUM),
+        F.count_if(accepted).alias(N_RATINGS),
+        F.max("loaded_at").alias("last_loaded_at"),
     )
 
 
@@ -145,13 +131,32 @@ def start_final_daily(
     checkpoint: str,
     available_now: bool = False,
     processing_time: str | None = None,
+    late_after_seconds: int = LATE_AFTER_SECONDS,
 ) -> StreamingQuery:
-    """Append each final day's figures to a parquet table; exactly once through the file sink."""
+    """Append each day's figures to a parquet table once no row can change them any more.
+
+    A day is final when something has loaded more than ``late_after_seconds``
+    after its last second, whatever the event times of later rows say.  Rows
+    must arrive in order of ``loaded_at``, at least from batch to batch.  A
+    batch that runs again after a failure finds the days that are written
+    already.  Changes are logged beside the table, in ``<folder>-changes``.
+    """
+    changes = f"{folder.rstrip('/')}-changes"
+
+    def append_final_days(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.withColumn(BATCH_ID, F.lit(batch_id)).write.mode("append").parquet(changes)
+        days = current_state(spark, changes, ["rating_day"])
+        final = daily_finality(days, late_after_seconds).where("is_final and n_ratings > 0")
+        if table_exists(spark, folder, FINAL_DAYS):
+            written = spark.read.schema(FINAL_DAYS).parquet(folder)
+            final = final.join(written, "rating_day", "left_anti")
+        final.drop("is_final").coalesce(1).write.mode("append").parquet(folder)  # a row for each day
+
     writer = (
-        final_daily_stream(ratings)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", folder)
+        day_totals_stream(ratings, late_after_seconds)
+        .writeStream.outputMode("update")
+        .foreachBatch(append_final_days)
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -168,12 +173,12 @@ def daily_finality(
 
     A row is accepted only if it loads at most ``late_after_seconds`` after its
     event, and loads happen in time order, so once anything has loaded later
-    than a day's end plus that allowance, the day cannot change any more.
+    than a day's last second plus that allowance, the day cannot change any more.
     """
     latest_load = daily_state.agg(F.max("last_loaded_at")).first()[0]
     day_closes = F.timestamp_seconds(
         F.unix_date(F.date_add("rating_day", 1)).cast("bigint") * F.lit(86400)
-        + F.lit(late_after_seconds)
+        + F.lit(late_after_seconds - 1)
     )
     final = day_closes < F.lit(latest_load) if latest_load is not None else F.lit(False)
     return finished(daily_state, ["rating_day"]).withColumn("is_final", final)

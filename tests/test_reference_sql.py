@@ -75,6 +75,17 @@ COLUMNS = {
     "n_common BIGINT",
     "rating_lines_ingest": "file_name STRING, line_no BIGINT, user_id BIGINT, movie_id BIGINT, "
     "rating DOUBLE, ts STRING",
+    "rating_prior_reception": "user_id BIGINT, movie_id BIGINT, rating DOUBLE, event_time TIMESTAMP, "
+    "n_before BIGINT, avg_before DOUBLE",
+    "rater_cohort_retention": "cohort_month STRING, months_since INT, n_active BIGINT, n_users BIGINT, "
+    "retention DOUBLE",
+    "films_under_several_ids": "title_key STRING, movie_ids ARRAY<BIGINT>, avg_rating DOUBLE, "
+    "n_ratings BIGINT",
+    "movie_monthly_trend": "movie_id BIGINT, rating_month STRING, avg_rating DOUBLE, n_ratings BIGINT",
+    "movie_stats_refresh": "movie_id BIGINT, avg_rating DOUBLE, n_ratings BIGINT, n_new BIGINT, "
+    "avg_before DOUBLE",
+    "landed_file_redelivery_report": "file_name STRING, n_lines BIGINT, n_redelivered BIGINT, "
+    "n_quarantined BIGINT",
     "rating_lines_quarantine": "file_name STRING, line_no BIGINT, line STRING, reason STRING",
 }
 
