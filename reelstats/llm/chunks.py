@@ -29,7 +29,7 @@ def in_batches(texts: Iterable[str], limit: int = BATCH_CHARS) -> Iterator[list[
 class CachedEncoder:
     """Cuts texts into chunks that encode independently and joins the chunks' packed ids.
 
-    Subclasses say how texts are cut (``chunk``) and encode new chunks (``learn``).
+    Subclasses say how texts are cut (``chunk`` or ``cut``) and encode new chunks (``learn``).
     """
 
     chunk = SPACED_WORD
@@ -38,17 +38,22 @@ class CachedEncoder:
     def __init__(self) -> None:
         self.cache: dict[str, bytes] = {}
 
+    def cut(self, text: str) -> list[str]:
+        """The chunks of a text, in order."""
+        return self.chunk.findall(text)
+
     def learn(self, chunks: set[str]) -> None:
         """Put the packed ids of each chunk into the cache."""
         raise NotImplementedError
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
-        chunks = [self.chunk.findall(text) for text in texts]
-        new = {c for found in chunks for c in found if c not in self.cache}
+        chunks = [self.cut(text) for text in texts]
+        distinct = set().union(*chunks)
+        new = distinct.difference(self.cache)
         if new and len(self.cache) + len(new) > self.remembered:
             self.cache.clear()
-            new = {c for found in chunks for c in found}
+            new = distinct
         if new:
             self.learn(new)
         return [b"".join(map(self.cache.__getitem__, found)) for found in chunks]

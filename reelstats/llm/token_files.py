@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
-from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from reelstats.llm.chunks import WORD, CachedEncoder
 from reelstats.llm.elias_fano import EliasFano
@@ -33,6 +33,12 @@ from reelstats.llm.elias_fano import EliasFano
 MAGIC = b"TOKSHRD1"
 HEADER = struct.Struct("<8sqQQQQ")  # magic, smallest id, id bytes, then bytes of each section
 SHARD_IDS = 32_000_000  # a shard is closed once it holds so many token ids
+# How the vocabulary cuts lower-case texts in Latin-1, in which no letters combine.
+SPACE, LETTER, NUMBER = r"\t-\r \x85\xa0", "a-zªµºß-öø-ÿ", "0-9²³¹¼½¾"
+OTHERS = r"A-ZÀ-ÖØ-Þ\u0100-\U0010ffff"
+PIECE = re.compile(
+    f"[{LETTER}]+|[{NUMBER}]|'s|'t|'re|'ve|'m|'ll|'d|[^{SPACE}{LETTER}{NUMBER}{OTHERS}]+"
+)
 WORDS = 20_000  # words that are encoded together
 SEPARATOR = "|"  # stands between them
 BATCH_IDS = 4_000_000  # token ids of documents that are read together
@@ -43,7 +49,7 @@ class WordTokenizer(CachedEncoder):
     """A tokenizers file for lower-case words, which never joins text across white space."""
 
     chunk = WORD
-    remembered = 1_000_000  # about 250 MB
+    remembered = 1_000_000  # about 200 MB
 
     def __init__(self, path: str):
         super().__init__()
@@ -51,18 +57,34 @@ class WordTokenizer(CachedEncoder):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # Special tokens are cut out as they are written, so words with their marks stay whole.
-        special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.marks = set(punctuation).intersection(special)
-        self.tails = "".join(set(punctuation) - self.marks)
+        # Pieces are cut and in lower case already.
+        self.pieces = Tokenizer.from_str(self.tokenizer.to_str())
+        self.pieces.normalizer = normalizers.Sequence([])
+        self.pieces.pre_tokenizer = pre_tokenizers.Sequence(
+            [
+                pre_tokenizers.Split(" ", "removed"),
+                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+            ]
+        )
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # A byte-level vocabulary has an id for each byte, which stands for nothing else.
         (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
+    def cut(self, text: str) -> list[str]:
+        """Lower-case pieces of texts in Latin-1; words of all others, which may need more care."""
+        if any(token in text for token in self.special):
+            return super().cut(text)
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return super().cut(text)
+        return PIECE.findall(text.lower())
+
+    def encode_words(self, words: list[str], tokenizer: Tokenizer) -> list[bytes]:
         """The packed ids of each word; none may hold the separator."""
         text = f" {SEPARATOR} ".join([*words, ""])
-        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        found = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
         ids = np.array(found.ids, self.dtype)
         ends = np.flatnonzero(ids == self.separator)
         packed, width = ids.tobytes(), self.dtype.itemsize
@@ -70,26 +92,16 @@ class WordTokenizer(CachedEncoder):
         return [packed[a:b] for a, b in zip(starts, (ends * width).tolist())]
 
     def learn(self, chunks: set[str]) -> None:
-        # Punctuation after a letter is a word of its own, and case does not matter, so most
-        # new chunks are made of parts that are known or needed once.
-        parts = {}
-        for chunk in chunks:
-            stem = chunk.rstrip(self.tails)
-            if stem and stem[-1].isalpha() and self.marks.isdisjoint(stem):
-                parts[chunk] = (stem.lower() if stem.isascii() else stem, chunk[len(stem) :])
-            else:
-                parts[chunk] = (chunk, "")
-        new = [p for p in {p for pair in parts.values() for p in pair} if p not in self.cache]
-        for word in (w for w in new if not w or SEPARATOR in w):
+        for word in (w for w in chunks if SEPARATOR in w):
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
             self.cache[word] = np.array(ids, self.dtype).tobytes()
-        new = [word for word in new if word and SEPARATOR not in word]
-        for start in range(0, len(new), WORDS):
-            words = new[start : start + WORDS]
-            self.cache.update(zip(words, self.encode_words(words), strict=True))
-        for chunk, (stem, tail) in parts.items():
-            if tail or chunk != stem:
-                self.cache[chunk] = self.cache[stem] + self.cache[tail]
+        plain = chunks.difference(self.cache)
+        pieces = set(filter(PIECE.fullmatch, plain))
+        for tokenizer, new in ((self.pieces, pieces), (self.tokenizer, plain - pieces)):
+            ordered = list(new)
+            for start in range(0, len(ordered), WORDS):
+                words = ordered[start : start + WORDS]
+                self.cache.update(zip(words, self.encode_words(words, tokenizer), strict=True))
 
 
 @functools.lru_cache(maxsize=1)

@@ -24,14 +24,22 @@ DISCOUNT = 0.75
 MARGIN = 2.0  # a word counts by how much more than this its log-likelihoods differ
 CALIBRATION = 4  # the fold of labelled texts that sets the threshold, of FOLDS
 FOLDS = 5
+LABELLED = 1_000_000  # labelled texts that the models learn from at most; 16 MB on each executor
+SENT = 2_000_000  # rows of a table that is sent to all executors, about 130 MB; larger ones shuffle
 WORD = r"[\p{L}\p{N}_]+"
 
 
+def looked_up(table: DataFrame) -> DataFrame:
+    """``table``, marked for a broadcast if its size allows that."""
+    return F.broadcast(table) if table.count() <= SENT else table
+
+
 def spelled(words: DataFrame) -> DataFrame:
     """``words`` with a row for each letter, the end included: ``gram`` ends with the letter."""
     # Neither ^ nor $ occurs in a word.
     padded = F.concat(F.lit("^^^^^"), "word", F.lit("$"))
-    return words.withColumn("gram", F.explode(F.regexp_extract_all(padded, F.lit("(?=(.{6}))."), 1)))
+    ends = F.sequence(F.lit(1), F.length("word") + 1)
+    return words.withColumn("gram", F.explode(F.transform(ends, lambda i: F.substring(padded, i, F.lit(6)))))
 
 
 def smoothed(seen: str, context: Window, backoff: Column) -> Column:
@@ -81,7 +89,7 @@ def telling_words(vocabulary: DataFrame) -> DataFrame:
     worth = F.sum("ratio") - MARGIN
     found = (
         spelled(vocabulary.select("word"))
-        .join(log_ratios(vocabulary), "gram")
+        .join(looked_up(log_ratios(vocabulary)), "gram")
         .groupBy("word")
         .agg(worth.alias("worth"))
         .where("worth > 0")
@@ -123,19 +131,20 @@ def toxicity(
 
     Columns named by ``keep`` follow.
 
-    ``labels`` give 0 or 1 for some ids.  Labels of fold 0 are never used; fold CALIBRATION
-    sets the threshold and the others train the two models.  Backoff counts come from all
-    texts.  Null and empty texts score 0, and so does everything if no label is usable.  One
-    row per input row; a label that is restated as 1 counts as 1.
+    ``labels`` give 0 or 1 for some ids; of more than LABELLED, those first in a seeded order
+    count.  Labels of fold 0 are never used; fold CALIBRATION sets the threshold and the others
+    train the two models.  Backoff counts come from all texts.  Null and empty texts score 0, and
+    so does everything if no label is usable.  One row per input row; a label that is restated
+    as 1 counts as 1.
     """
     known = labels.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
     known = known.where("label in (0, 1)").withColumn("fold", fold("id")).where("fold > 0")
-    known = stored(known, "toxicity-labels")
+    known = stored(known.orderBy(F.xxhash64("id"), "id").limit(LABELLED), "toxicity-labels")
     words = F.regexp_extract_all(F.lower(F.coalesce(text_col, F.lit(""))), F.lit(WORD), 0)
     texts = docs.select(F.col(id_col).alias("id"), words.alias("words"), *keep)
     label = F.coalesce("label", F.lit(2))
     vocabulary = stored(
-        texts.join(known.where(F.col("fold") != CALIBRATION), "id", "left")
+        texts.join(F.broadcast(known.where(F.col("fold") != CALIBRATION)), "id", "left")
         .select(F.explode("words").alias("word"), label.alias("class"))
         .groupBy("word")
         .agg(*(F.count_if(F.col("class") == i).alias(name) for i, name in enumerate(CLASSES))),
@@ -144,7 +153,7 @@ def toxicity(
     weighed = (
         texts.withColumn("row", F.monotonically_increasing_id())
         .select("row", "id", *keep, F.explode_outer("words").alias("word"))
-        .join(telling_words(vocabulary), "word", "left")
+        .join(looked_up(telling_words(vocabulary)), "word", "left")
         .groupBy("row", "id", *keep)
         .agg((F.coalesce(F.sum("worth"), F.lit(0.0)) / F.count("*")).alias("evidence"))
         .drop("row")
@@ -152,7 +161,7 @@ def toxicity(
     # Counted on a logarithmic scale, so that the driver gets about a thousand rows.
     step = F.round(F.log(F.greatest("evidence", F.lit(1e-6))) * 50)
     judged = (
-        weighed.join(known.where(F.col("fold") == CALIBRATION), "id")
+        weighed.join(F.broadcast(known.where(F.col("fold") == CALIBRATION)), "id")
         .groupBy(F.exp(step / 50).alias("evidence"))
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
         .collect()
