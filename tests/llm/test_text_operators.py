@@ -69,6 +69,19 @@ def test_token_files_give_back_ids_in_document_order(spark, docs, no_docs, texts
     assert token_files.read_tokens(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_words_of_odd_texts_encode_as_in_the_library():
+    random = np.random.default_rng(6)
+    parts = ["a", "B", "é", "É", "ß", "'s", "'T", " ", "\t", "\x1c", "\xa0", "1", "²", "½", "|", "_", ".", "İ"]
+    parts += ["İ.", "e\u0301", "ª", "×", "漢", "<|endoftext|>", "<|", "the", "\x00", "ſ"]
+    odd = ["".join(random.choice(parts[:few], 8)) for few in (17, 17, len(parts)) for _ in range(2000)]
+    path = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    words = token_files.WordTokenizer(path)
+    for text, ids in zip(odd, words.encode_all(odd), strict=True):
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, words.dtype).tolist() == expected, text
+
+
 @pytest.mark.parametrize("numbers", [[], [0], [0, 0, 5, 5, 2**40], list(range(0, 9000, 3))])
 def test_elias_fano_gives_back_each_number(numbers):
     coded = EliasFano.from_bytes(EliasFano.of(numbers).to_bytes())
