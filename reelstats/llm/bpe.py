@@ -185,7 +185,7 @@ class Decoder:
 
 @functools.lru_cache(maxsize=1)
 def encoder(path: str) -> PairIndexEncoder:
-    """This worker's encoder; its cache outlives a task."""
+    """This worker's encoder."""
     return PairIndexEncoder(path)
 
 
@@ -206,8 +206,11 @@ def encode_documents(
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = encoder(tokenizer_path)
-        for frame in frames:
-            yield pd.DataFrame({"id": frame["id"], "ids": bpe.encode_all(frame["text"])})
+        try:
+            for frame in frames:
+                yield pd.DataFrame({"id": frame["id"], "ids": bpe.encode_all(frame["text"])})
+        finally:
+            bpe.cache.clear()  # the worker goes on to other tasks, which need the memory
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (
