@@ -4,7 +4,7 @@
 
 applies STAGES to the ``documents`` table in ``tables_dir``.  What a stage returns is written
 as Parquet to a new folder that the cluster shares and read again by the next one, so each
-stage works on all that the one before has kept and a failure costs one stage only.
+stage works on all that the one before has kept.  Columns that the stages do not use stay as they are.
 """
 
 from __future__ import annotations
@@ -16,21 +16,29 @@ from reelstats.llm import bpe, jobs, mixing, pii, simhash, toxicity
 from reelstats.llm.stored import stored
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``key`` of id and text, as ids may be null or reused; null ids come last."""
-    return docs.withColumn(
-        "key",
-        F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("digest")),
+def packed(docs: DataFrame) -> DataFrame:
+    """Each document as one ``row``, so that no column of its own meets those that a stage adds.
+
+    ``key`` tells rows apart by id and text, as ids may be null or reused; null ids come last.
+    """
+    digest = F.xxhash64("text").alias("digest")
+    return docs.select(
+        F.struct("*").alias("row"),
+        F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", digest).alias("key"),
+        "doc_id",
+        "text",
+        "source",
+        digest,
     )
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are not called toxic by a model learnt from the labelled ones."""
-    hashed = docs.withColumn("digest", F.xxhash64("text"))
-    scores = toxicity.toxicity(hashed, jobs.table(spark, tables_dir, "labels"), keep=["digest"])
-    toxic = scores.where("score >= 0.5").select(F.col("doc_id").alias("id"), "digest").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (hashed["digest"] == toxic["digest"])
-    return hashed.join(toxic, same, "left_anti").select(docs.columns)
+    rows = packed(docs)
+    scores = toxicity.toxicity(rows, jobs.table(spark, tables_dir, "labels"), keep=["digest"])
+    toxic = scores.where("score >= 0.5").toDF("toxic_id", "held_out", "score", "toxic_digest")
+    same = F.col("doc_id").eqNullSafe(F.col("toxic_id")) & (F.col("digest") == F.col("toxic_digest"))
+    return rows.join(toxic.distinct(), same, "left_anti").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,33 +46,36 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Documents without an id, or with one that others have too, stay unless their texts are near.
     """
-    groups = simhash.near_duplicates(keyed(docs), words=3, distance=3, id_col="key")
+    rows = packed(docs)
+    groups = simhash.near_duplicates(rows, words=3, distance=3, id_col="key")
     others = groups.where("not key <=> component_id").select(F.col("key").alias("other"))
-    kept = keyed(docs).dropDuplicates(["key"])
-    return kept.join(others, F.col("key").eqNullSafe(F.col("other")), "left_anti").select(docs.columns)
+    kept = rows.dropDuplicates(["key"])
+    return kept.join(others, F.col("key").eqNullSafe(F.col("other")), "left_anti").select("row.*")
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind; ``n_chars`` follows the new text."""
-    clean = pii.find_personal_data(keyed(docs), id_col="key", keep=docs.columns).withColumn(
-        "text", F.when(F.col("text").isNotNull(), pii.redacted(F.col("text")))
-    )
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(
-        docs.columns
+    found = pii.find_personal_data(packed(docs), id_col="key", keep=["row", "text"])
+    clean = found.select(
+        "row", F.when(F.col("text").isNotNull(), pii.redacted(F.col("text"))).alias("clean")
     )
+    new = {"text": F.col("clean")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("clean").cast(docs.schema["n_chars"].dataType)
+    return clean.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: not at all, once or twice."""
-    taken = mixing.mix(keyed(docs), jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, id_col="key").where("taken > 0")
+    rows = packed(docs)
+    taken = mixing.mix(rows, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, id_col="key").where("taken > 0")
     copies = taken.select(
         F.col("key").alias("taken_key"), (F.col("taken") / F.col("size")).cast("int").alias("copies")
     ).distinct()
     return (
-        keyed(docs)
-        .join(copies, F.col("key").eqNullSafe(F.col("taken_key")))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(docs.columns)
+        rows.join(copies, F.col("key").eqNullSafe(F.col("taken_key")))
+        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("row.*")
     )
 
 
