@@ -18,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.llm.stored import stored
 from reelstats.llm.vectors import best, matrix, meet, usable
 
 SAMPLE = 20_000  # rows on which lists, rotation and probes are fitted; all rows are indexed
+IN_LIST = 8  # sampled rows for each list, at least; up to that, lists grow with the table
 CALIBRATED = 200  # sampled rows whose neighbours set how many lists a query probes
 RECALL = 0.97  # of the sampled rows' neighbours that the probed lists must hold
 COLUMNS = 16  # dimensions in a block
@@ -55,13 +57,13 @@ def placed(vectors: np.ndarray, scale: float, rotation: np.ndarray, query: bool)
     return np.column_stack((unit, last)) @ rotation
 
 
-def fit(sample: np.ndarray, scale: float, k: int, seed: int) -> Index:
-    """Rotation, list centres and number of probes for a sample of vectors."""
+def fit(sample: np.ndarray, n_rows: int, scale: float, k: int, seed: int) -> Index:
+    """Rotation, list centres and number of probes for a sample of ``n_rows`` vectors."""
     random = np.random.default_rng(seed)
     width = sample.shape[1] + 1
     rotation = np.linalg.qr(random.standard_normal((width, width)))[0]
     points = placed(sample, scale, rotation, query=False)
-    n_lists = max(1, min(256, int(np.sqrt(len(points)))))
+    n_lists = max(1, min(len(points) // IN_LIST, int(np.sqrt(n_rows))))
     centres = points[random.choice(len(points), n_lists, replace=False)]
     for _ in range(10):
         nearest = distances(points, centres).argmin(axis=1)
@@ -137,11 +139,11 @@ def nearest_neighbours(
 
     rows = nonzero(vectors)
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    longest = rows.agg(F.sqrt(F.max(square))).first()[0]
+    n_rows, longest = rows.agg(F.count("*"), F.sqrt(F.max(square))).first()
     if longest is None:
         return best(spark.createDataFrame([], schema), k)
     drawn = rows.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(SAMPLE).select("vector")
-    index = fit(matrix(drawn.toArrow()["vector"]), float(longest), k, seed)
+    index = fit(matrix(drawn.toArrow()["vector"]), n_rows, float(longest), k, seed)
     shared = spark.sparkContext.broadcast(index)
 
     def with_list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,4 +190,12 @@ def nearest_neighbours(
     plain = "id long, vector array<double>, list int"
     listed = rows.mapInArrow(with_list, plain)
     asked = nonzero(queries).mapInArrow(with_probes, f"{plain}, radius double")
-    return best(meet(listed, asked, search, schema), k)
+    found = stored(best(meet(listed, asked, search, schema), k), "neighbours")
+    # The test errs now and then.  Queries that it leaves with too few rows are searched again
+    # without it, in the same lists, which hold enough.
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id")).distinct()
+    short = stored(asked.join(full, "id", "left_anti"), "neighbours-short")
+    if short.isEmpty():
+        return found
+    again = best(meet(listed, short.withColumn("radius", F.lit(float("inf"))), search, schema), k)
+    return found.join(full, found["query_id"] == full["id"], "left_semi").unionByName(again)

@@ -113,7 +113,10 @@ def remove_later_passages(
         ),
         "passage-seeds",
     )
-    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written tables on both sides let Spark split the join where one anchor has very many seeds.
+    repeated = stored(
+        found.groupBy("anchor").count().where("count > 1").select("anchor"), "passage-anchors"
+    )
     shared = stored(found.join(repeated, "anchor"), "passage-shared")
 
     # The earliest seed of each surroundings stands for all of them.
@@ -150,10 +153,11 @@ def remove_later_passages(
         texts.join(by_text, "id").mapInPandas(extend, f"first int, extension long, id {kind}").distinct(),
         "passage-extensions",
     )
-    origins = (
+    origins = stored(
         extended.groupBy("extension")
         .agg(F.min(F.struct("id", "first")).alias("origin"), F.count("*").alias("n"))
-        .where("n > 1")
+        .where("n > 1"),
+        "passage-matches",
     )
     matches = (
         extended.join(origins, "extension")
