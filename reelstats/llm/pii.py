@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are found by pattern.  How
 strongly a term reveals one of these protected values is then estimated from the corpus:
 normalised pointwise mutual information between documents that hold the term and documents
-that hold the value close to it.  Terms above the disclosure threshold become spans too,
+that hold the value.  Terms above the disclosure threshold become spans too,
 wherever they stand.  Everything is made of Spark's own column functions.
 """
 
@@ -30,10 +30,11 @@ PATTERNS = {
 }
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}  # texts without it have no match
 
-CONTEXT = 60  # characters on either side of a protected value in which terms are counted
-MIN_CONTEXTS = 3  # different surroundings in which a term must stand by the same value
+CONTEXT = 60  # characters on either side of a protected value that make up its surroundings
+MIN_CONTEXTS = 3  # different surroundings of a value in whose documents a term must stand
 DISCLOSURE = 0.8  # normalised mutual information, 1 for a term that never stands elsewhere
-WORD = r"\p{L}{3,}"
+LETTER = r"[\p{L}\p{N}_]"
+WORD = LETTER + "{2,}"
 
 
 def spans_of(text: Column, pattern: Column) -> Column:
@@ -98,41 +99,47 @@ def discloses(n: int) -> Column:
 def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Terms (``term``, in lower case) that disclose a protected value.
 
-    ``found`` has ``id``, ``text`` and a span array for each kind.  Documents are counted, and
-    a term counts for a value only if it stands close by in MIN_CONTEXTS different
-    surroundings, so copies of one document make no term revealing.
+    ``found`` has ``id``, ``text`` and a span array for each kind.  Whole documents are counted, and
+    a term counts for a value only if it shares documents with it in MIN_CONTEXTS different
+    surroundings of the value, so exact and near copies of one document make no term revealing.
     """
-    # One character more shows whether a word is cut; at the ends of the text none is.
-    near = (
+    near = stored(
         found.select("id", "text", F.explode(F.flatten(F.array(*KINDS))).alias("span"))
         .select(
             "id",
             F.col("span.value").alias("value"),
             F.expr(
-                f"""concat(
-                    regexp_replace(substring(text, greatest(span.start - {CONTEXT + 1}, 0) + 1,
-                                             least(span.start, {CONTEXT + 1})),
-                                   if(span.start > {CONTEXT}, '^\\\\S*', '^'), ''),
-                    ' ',
-                    regexp_replace(substring(text, span.end + 1, {CONTEXT + 1}),
-                                   if(length(text) > span.end + {CONTEXT}, '\\\\S*$', '$'), ''))"""
+                f"""xxhash64(
+                    substring(text, greatest(span.start - {CONTEXT}, 0) + 1, least(span.start, {CONTEXT})),
+                    substring(text, span.end + 1, {CONTEXT}))"""
             ).alias("context"),
         )
-        .distinct()
+        .distinct(),
+        "pii-values",
     )
     n = docs.count()
-    near = stored(near, "pii-contexts")
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(WORD), 0))
-    beside = near.withColumn("term", F.explode(terms))
-    with_value = near.groupBy("value").agg(F.count_distinct("id").alias("with_value"))
-    # A term stands in at least the documents in which it is near some value.  Common words
+    varied = (
+        near.groupBy("value")
+        .agg(F.count_distinct("id").alias("with_value"), F.count_distinct("context").alias("contexts"))
+        .where(F.col("contexts") >= MIN_CONTEXTS)
+        .drop("contexts")
+    )
+    around = F.col("text")
+    for pattern in PATTERNS.values():  # parts of the values themselves are no terms
+        around = F.regexp_replace(around, pattern, " ")
+    terms = F.array_distinct(F.regexp_extract_all(F.lower(around), F.lit(WORD), 0))
+    beside = (
+        found.select("id", "text")
+        .join(near.join(varied, "value"), "id")
+        .select("id", "value", "context", "with_value", F.explode(terms).alias("term"))
+    )
+    # A term stands in at least the documents in which it is beside some value.  Common words
     # fail the test on that count alone, before they are looked for in all documents.
     somewhere = beside.groupBy("term").agg(F.count_distinct("id").alias("with_term"))
     candidates = stored(
-        beside.groupBy("value", "term")
+        beside.groupBy("value", "with_value", "term")
         .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("id").alias("together"))
         .where(F.col("contexts") >= MIN_CONTEXTS)
-        .join(with_value, "value")
         .join(somewhere, "term")
         .where(discloses(n))
         .drop("with_term"),
@@ -177,9 +184,9 @@ def find_personal_data(
         .agg(F.sort_array(F.collect_set("term")).alias("terms")),
         "pii-hits",
     )
-    # Terms hold letters only, so they can stand in a pattern as they are.
+    # Terms hold letters and digits only, so they can stand in a pattern as they are.
     any_term = F.concat(
-        F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})")
+        F.lit(f"(?iu)(?<!{LETTER})(?:"), F.array_join("terms", "|"), F.lit(f")(?!{LETTER})")
     )
     none = F.array().cast(f"array<struct<{SPAN}>>")
     return spans.join(hits, "id", "left").select(

@@ -168,6 +168,17 @@ def test_names_at_the_ends_of_a_text_are_terms_too(spark):
     assert listed[9] == "term:3:11,term:16:23"
 
 
+def test_terms_are_counted_over_whole_documents(spark):
+    # All names and numbers are made up: a name and a user name far from the number they go with.
+    far = " and so on" * 40
+    made = [f"Li zork77{far} {w} call +1 555 123 4567 {w[::-1]}{far}" for w in WORDS[:9]]
+    made += [made[0].replace("Li", "copied") + str(i) for i in range(5)]  # near copies prove nothing
+    made += ["li or zork77 or copied"] + [f"nothing to see {w} here and so on" for w in WORDS] * 40
+    table = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    listed = dict(pii.find_personal_data(table).select("doc_id", pii.listing((pii.TERM,))).collect())
+    assert listed[14] == "term:0:2,term:6:12"
+
+
 def test_mix_goes_on_past_a_document_that_is_too_long(spark):
     made = [(i, "word " * (5000 if i == 0 else 10)) for i in range(1001)]
     table = spark.createDataFrame(made, "doc_id long, text string").withColumn("source", F.lit("a"))
