@@ -90,13 +90,14 @@ def test_prediction_beats_global_mean_on_held_out(spark, odd_dir):
     assert metrics["rmse_model"] < 0.95 * metrics["rmse_global_mean"]
 
 
-@pytest.mark.parametrize("block_movies, chunk_users", [(1024, 16384), (40, 150)])
-def test_similarity_matches_reference_sql_for_any_blocking(spark, odd_dir, monkeypatch, block_movies, chunk_users):
+@pytest.mark.parametrize("pairs, chunk_users, strips", [(1_000_000, 16384, 15), (500, 150, 3)])
+def test_similarity_matches_reference_sql_for_any_blocking(spark, odd_dir, monkeypatch, pairs, chunk_users, strips):
     from conftest import assert_same_rows, duck_rows, spark_rows
     from reelstats.plans import similarity
     from reelstats.plans.sql import reference_sql
 
-    monkeypatch.setattr(similarity, "BLOCK_MOVIES", block_movies)
+    monkeypatch.setattr(similarity, "PAIRS", pairs)
+    monkeypatch.setattr(similarity, "STRIPS", strips)
     monkeypatch.setattr(similarity, "CHUNK_USERS", chunk_users)
     got = similarity.movie_similarity_top_k(load_tables(spark, odd_dir).ratings)
     expected = duck_rows(duck(odd_dir), reference_sql("movie_similarity_top_k"))
