@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.plans import (
     analyses,
+    backtest,
     batch,
     breakdowns,
     catalogue,
@@ -604,6 +605,11 @@ def als_user_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.als_user_recommendations(t.ratings, t.movies)
 
 
+def recommendation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether personal or merely popular suggestions hold the movie each user rated last."""
+    return backtest.recommendation_backtest(load_tables(spark, tables_dir).ratings)
+
+
 def user_taste_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K-means taste groups of users by their per-genre rating deviations."""
     t = load_tables(spark, tables_dir)
