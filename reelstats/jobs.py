@@ -33,8 +33,9 @@ from reelstats.plans import (
 from reelstats.session import run_dir
 from reelstats.streaming import ingest as stream_ingest
 from reelstats.streaming import running
-from reelstats.sources.landing import bad_lines, good_lines, parse_rating_lines
-from reelstats.sources.tables import load_tables
+from reelstats.sources import versions
+from reelstats.sources.landing import bad_lines, parse_rating_lines
+from reelstats.sources.tables import USERS_SCHEMA, load_tables
 from reelstats.sources.text import text_dimensions
 
 
@@ -259,9 +260,19 @@ def approx_top_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Dimensions and catalogue.
 
 
-def users_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest line of each user."""
-    return catalogue.users_current(load_tables(spark, tables_dir).users)
+def users_current(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """The latest line of each user, kept in a lasting table.
+
+    ``table`` is the table's folder; without it, a new one is made.
+    """
+    users = load_tables(spark, tables_dir).users
+    folder = table or run_dir(spark, "users_current")
+    return versions.upsert(
+        spark,
+        folder,
+        USERS_SCHEMA,
+        lambda current: catalogue.upsert_latest(current, users, "user_id", "line_no"),
+    )
 
 
 def occupations_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,9 +339,21 @@ def late_rating_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_rating_audit(load_tables(spark, tables_dir).ratings)
 
 
-def latest_user_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's latest rating of each movie by event time."""
-    return quality.latest_user_movie_ratings(load_tables(spark, tables_dir).ratings)
+def latest_user_movie_ratings(
+    spark: SparkSession, tables_dir: str, table: str | None = None
+) -> DataFrame:
+    """Each user's latest rating of each movie by event time, kept in a lasting table.
+
+    ``table`` is the table's folder; without it, a new one is made.
+    """
+    ratings = load_tables(spark, tables_dir).ratings
+    current = versions.upsert(
+        spark,
+        table or run_dir(spark, "latest_user_movie_ratings"),
+        quality.CURRENT_RATINGS_SCHEMA,
+        lambda current: quality.upsert_current_ratings(current, ratings),
+    )
+    return current.drop("loaded_at")
 
 
 # Reports.  Each job writes its lines as text into a new run folder and
@@ -410,9 +433,16 @@ def ratings_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFram
     return batch.export_ratings_by_year(spark, t.ratings, run_dir(spark, "ratings_by_year"))
 
 
-def rating_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed good landed lines, one per (file, line number)."""
-    return good_lines(parse_rating_lines(load_tables(spark, tables_dir).rating_lines))
+def rating_lines_ingest(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Landed lines added once each to a typed ratings table, or else to a quarantine.
+
+    ``table`` is the folder that holds both; without it, a new one is made.
+    Returns the ratings table as it then stands.
+    """
+    lines = load_tables(spark, tables_dir).rating_lines
+    folder = table or run_dir(spark, "rating_lines")
+    good, _ = batch.ingest_rating_lines(spark, lines, f"{folder}/ratings", f"{folder}/quarantine")
+    return good
 
 
 def landed_rating_analyses(
@@ -445,7 +475,7 @@ def movie_stats_refresh(
     """
     t = load_tables(spark, tables_dir)
     folder = table or run_dir(spark, "movie_stats")
-    if not movie_stats.committed_runs(spark, folder):
+    if not versions.committed_runs(spark, folder):
         movie_stats.start_movie_stats(t.ratings, folder)
     movie_stats.land_rating_lines(t.rating_lines, folder)
     return movie_stats.movie_stats(spark, folder)

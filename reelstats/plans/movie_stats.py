@@ -21,33 +21,13 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.aggregate import counted
 from reelstats.sources.landing import good_lines, parse_rating_lines
-from reelstats.sources.sinks import KEYS, table_exists
+from reelstats.sources.sinks import KEYS
+from reelstats.sources.versions import commit, committed_runs
 
-COMMITS = "version BIGINT, run STRING"
 LINES = "line_no BIGINT, movie_id BIGINT, rating DOUBLE, run STRING, file_name STRING"
 FIGURES = "movie_id BIGINT, sum_before DOUBLE, n_before BIGINT, sum_new DOUBLE, n_new BIGINT"
 
 
-def committed_runs(spark: SparkSession, folder: str) -> list[str]:
-    """The runs that make up the table, in order; none if it does not exist yet.
-
-    Two runs may have tried to commit the same version; the smaller name has it.
-    """
-    if not table_exists(spark, f"{folder}/commits", COMMITS):
-        return []
-    commits = spark.read.schema(COMMITS).parquet(f"{folder}/commits")
-    rows = commits.groupBy("version").agg(F.min("run").alias("run")).orderBy("version").collect()
-    return [row.run for row in rows]
-
-
-def _commit(spark: SparkSession, folder: str, version: int, run: str) -> None:
-    spark.createDataFrame([(version, run)], COMMITS).coalesce(1).write.mode("append").parquet(
-        f"{folder}/commits"
-    )
-    if committed_runs(spark, folder)[version] != run:
-        raise RuntimeError(f"another run has updated {folder} in the meantime; start this one again")
-
-
 def start_movie_stats(ratings: DataFrame, folder: str) -> None:
     """Begin the table in ``folder`` with the ratings loaded so far, repeated rows included."""
     spark = ratings.sparkSession
@@ -62,7 +42,7 @@ def start_movie_stats(ratings: DataFrame, folder: str) -> None:
         .withColumns({"sum_new": F.lit(0.0), "n_new": F.lit(0).cast("bigint")})
         .write.parquet(f"{folder}/figures/run={run}")
     )
-    _commit(spark, folder, 0, run)
+    commit(spark, folder, 0, run)
 
 
 def land_rating_lines(lines: DataFrame, folder: str) -> None:
@@ -100,7 +80,7 @@ def land_rating_lines(lines: DataFrame, folder: str) -> None:
         (F.coalesce("sum_new", zero) + F.coalesce("landed_sum", zero)).alias("sum_new"),
         (F.coalesce("n_new", zero) + F.coalesce("landed", zero)).alias("n_new"),
     ).write.parquet(f"{folder}/figures/run={run}")
-    _commit(spark, folder, len(runs), run)
+    commit(spark, folder, len(runs), run)
 
 
 def movie_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from reelstats.__main__ import main
 from reelstats.functions.time import event_second
 from reelstats.plans import landed, movie_stats
 from reelstats.plans.sql import reference_sql
+from reelstats.sources import versions
 from reelstats.sources.landing import good_lines, parse_rating_lines
 from reelstats.sources.tables import load_tables
 from reelstats.sources.text import cast_numeric, text_dimensions
@@ -93,7 +94,7 @@ def test_landings_update_a_lasting_table_and_count_no_line_twice(spark, odd_dir)
     movie_stats.start_movie_stats(t.ratings, folder)
     movie_stats.land_rating_lines(half, folder)
     movie_stats.land_rating_lines(half, folder)
-    assert len(movie_stats.committed_runs(spark, folder)) == 2  # the second landing held nothing new
+    assert len(versions.committed_runs(spark, folder)) == 2  # the second landing held nothing new
     # A run that stopped before its commit leaves files that nobody reads.
     good_lines(parse_rating_lines(t.rating_lines)).write.partitionBy("file_name").parquet(
         f"{folder}/lines/run=stopped"
