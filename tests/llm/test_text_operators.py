@@ -198,17 +198,42 @@ def test_mix_meets_targets_with_whole_copies(docs, no_docs, texts):
     assert mixing.mix(no_docs, [1.0], 1.5).count() == 0
 
 
-def test_targets_share_what_full_sources_leave():
-    targets = mixing.source_targets({"a": 10, "b": 100, None: 100}, [5.0, 2.0, 1.0], 1.5, 2)
+def test_targets_share_what_full_sources_leave(spark):
+    sources = spark.createDataFrame([("a", 10), (None, 100), ("b", 100)], "source string, size long")
+    found = mixing.source_targets(sources, [5.0, 2.0, 1.0], 1.5, 2)
+    targets = {row.source: row.target for row in found.collect()}
     assert targets == {"a": 20, "b": pytest.approx(590 / 3), None: pytest.approx(295 / 3)}
 
 
 def test_overlapping_sources_are_routed_past_each_other():
     members = {"ab": ["a", "b"], "a": ["a"], "b": ["b"]}
-    given = mixing.route({"ab": 10, "a": 10, "b": 2}, members, {"a": 15, "b": 8}, repeats=2)
+    given = Counter()
+    flow = mixing.route({"ab": 10, "a": 10, "b": 2}, members, {"a": 15, "b": 8}, repeats=2)
+    for (pattern, _), amount in flow.items():
+        given[pattern] += amount
     assert sum(given.values()) == 22 + 1 and given["a"] >= 10 and given["ab"] >= 10
 
 
+@pytest.mark.parametrize("at_once", [50_000, 45])
+def test_combinations_dealt_to_several_tasks_fill_the_quotas(spark, monkeypatch, at_once):
+    # Each of 427 combinations has a source of seven and one of 61.
+    made = [(f"{s}-{t}", 1000, f"{kind}{n}", room) for s in range(7) for t in range(61)
+            for kind, n, room in (("s", s, 20_000), ("t", t, 3000))]
+    links = spark.createDataFrame(made, "pattern string, words long, source string, room long")
+    monkeypatch.setattr(mixing, "PATTERNS_AT_ONCE", at_once)
+    given = [row.given for row in mixing.routed(links, repeats=2).collect()]
+    wanted = 7 * 20_000 + 61 * 3000
+    assert max(given) <= 2000 and 0.998 * wanted <= sum(given) <= wanted
+
+
+def test_documents_with_many_sources_each_are_mixed(spark):
+    made = [(i, "word " * 20, [f"s{i % 7}", f"t{i % 61}"] if i else None) for i in range(3000)]
+    table = spark.createDataFrame(made, "doc_id long, text string, sources array<string>")
+    found = mixing.mix(table, [5.0, 2.0, 1.0], 0.4, sources="sources").collect()
+    assert len(found) == 3000 and all(r.taken in (0, 20, 40) for r in found)
+    assert [r.taken for r in found if r.doc_id == 0] == [0]  # it has no source
+
+
 def test_toxicity_is_learnt_from_labels_that_are_not_held_out(spark, no_docs):
     random = np.random.default_rng(3)
     made, labels = [], []
