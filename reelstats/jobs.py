@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.plans import (
     analyses,
+    audience,
     backtest,
     batch,
     breakdowns,
@@ -496,6 +497,17 @@ def rater_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reception.cohort_retention(load_tables(spark, tables_dir).ratings)
 
 
+def rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's sittings: when, how many ratings and movies, and how generous."""
+    return audience.rating_sessions(load_tables(spark, tables_dir).ratings)
+
+
+def audience_balanced_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each movie's average if its raters were made up like all users."""
+    t = load_tables(spark, tables_dir)
+    return audience.audience_balanced_scores(t.ratings, t.users)
+
+
 def movie_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average rating and count per movie and month."""
     return breakdowns.movie_monthly_trend(load_tables(spark, tables_dir).ratings)

@@ -79,6 +79,11 @@ COLUMNS = {
     "n_before BIGINT, avg_before DOUBLE",
     "rater_cohort_retention": "cohort_month STRING, months_since INT, n_active BIGINT, n_users BIGINT, "
     "retention DOUBLE",
+    "rating_sessions": "user_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, n_ratings BIGINT, "
+    "n_movies BIGINT, avg_rating DOUBLE",
+    "audience_balanced_scores": "movie_id BIGINT, avg_rating DOUBLE, n_ratings BIGINT, "
+    "balanced_rating DOUBLE, represented_share DOUBLE",
+    "recommendation_backtest": "user_id BIGINT, held_out_movie_id BIGINT, model_rank INT, popular_rank INT",
     "films_under_several_ids": "title_key STRING, movie_ids ARRAY<BIGINT>, avg_rating DOUBLE, "
     "n_ratings BIGINT",
     "movie_monthly_trend": "movie_id BIGINT, rating_month STRING, avg_rating DOUBLE, n_ratings BIGINT",
