@@ -104,6 +104,26 @@ def test_similarity_matches_reference_sql_for_any_blocking(spark, odd_dir, monke
     assert_same_rows(spark_rows(got), expected)
 
 
+def test_only_nearest_movies_leave_a_similarity_task(spark, monkeypatch):
+    from reelstats.plans import similarity
+
+    ranked, rows = similarity.top_k_per_group, []
+
+    def counted(candidates, *args):
+        rows.append(candidates.count())
+        return ranked(candidates, *args)
+
+    monkeypatch.setattr(similarity, "top_k_per_group", counted)
+    monkeypatch.setattr(similarity, "STRIPS", 2)
+    # Made-up ratings: five users who rated all of 200 movies, which makes 19,900 pairs.
+    ratings = spark.range(1000).selectExpr(
+        "id % 5 AS user_id", "id div 5 AS movie_id", "1.0D + id % 4 AS rating"
+    )
+    found = similarity.movie_similarity_top_k(ratings, k=3)
+    assert found.count() == 200 * 3
+    assert rows[0] <= 200 * 3 * 2
+
+
 def test_recommendations_renumber_ids_beyond_32_bits(spark, tiny_dir):
     from pyspark.sql import functions as F
 
