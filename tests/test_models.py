@@ -124,6 +124,28 @@ def test_only_nearest_movies_leave_a_similarity_task(spark, monkeypatch):
     assert rows[0] <= 200 * 3 * 2
 
 
+@pytest.mark.parametrize("blocks", [(50_000, 200_000, 16, 256, 4096), (30, 40, 2, 7, 20)])
+def test_best_movies_of_blocks_match_one_product(spark, monkeypatch, blocks):
+    names = ("BLOCK_USERS", "BLOCK_MOVIES", "USER_BLOCKS", "SCORED_USERS", "SCORED_MOVIES")
+    for name, value in zip(names, blocks):
+        monkeypatch.setattr(modeling, name, value)
+    # Made-up factors in small whole numbers, so that scores are exact and often equal.
+    rng = np.random.default_rng(1)
+    users, movies = rng.integers(-3, 4, (90, 4)), rng.integers(-3, 4, (150, 4))
+    tables = [
+        spark.createDataFrame([(i, row) for i, row in enumerate(m.tolist())], "id INT, features ARRAY<INT>")
+        .selectExpr("id", "CAST(features AS ARRAY<FLOAT>) AS features")
+        for m in (users, movies)
+    ]
+    got = {(r["user_id"], r["rank"]): (r["movie_id"], r["score"]) for r in modeling.best_movies(*tables, 5).collect()}
+    scores = users @ movies.T
+    expected = {}
+    for user, row in enumerate(scores):
+        for rank, movie in enumerate(np.lexsort((np.arange(150), -row))[:5], 1):
+            expected[user, rank] = (movie, row[movie])
+    assert got == expected
+
+
 def test_recommendations_renumber_ids_beyond_32_bits(spark, tiny_dir):
     from pyspark.sql import functions as F
 
