@@ -48,7 +48,8 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 if len(counts) >= HELD:
                     yield counted()
                     counts.clear()
-        yield counted()
+        if counts:  # Arrow takes no string column without rows
+            yield counted()
 
     found = docs.select(F.col(text_col).alias("text")).where("text is not null")
     return found.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -126,7 +127,8 @@ def near_words(words: DataFrame, shortest: int) -> DataFrame:
                             continue  # they first differ in the next stretch
                         a, b = f"{head}{entry}{tail}", f"{head}{other}{tail}"
                         found += [(a, b, n[j]), (b, a, n[i])]
-            yield pd.DataFrame(found, columns=["word", "near", "near_n"])
+            if found:
+                yield pd.DataFrame(found, columns=["word", "near", "near_n"])
 
     return groups.mapInPandas(compare, "word string, near string, near_n long")
 
