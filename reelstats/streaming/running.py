@@ -125,6 +125,14 @@ def day_totals_stream(
     )
 
 
+def one_file(rows: DataFrame) -> DataFrame:
+    """``rows`` in one partition, once they are worked out in many.
+
+    ``coalesce(1)`` would have one task do the work before it too, for all partitions at once.
+    """
+    return rows.repartition(1)
+
+
 def start_final_daily(
     ratings: DataFrame,
     folder: str,
@@ -151,7 +159,7 @@ def start_final_daily(
         if table_exists(spark, folder, FINAL_DAYS):
             written = spark.read.schema(FINAL_DAYS).parquet(folder)
             final = final.join(written, "rating_day", "left_anti")
-        final.drop("is_final").coalesce(1).write.mode("append").parquet(folder)  # a row for each day
+        one_file(final.drop("is_final")).write.mode("append").parquet(folder)  # a row for each day
 
     writer = (
         day_totals_stream(ratings, late_after_seconds)

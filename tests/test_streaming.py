@@ -143,3 +143,9 @@ def test_snapshot_then_later_changes_give_the_same_state(spark, odd_dir):
     assert_same_rows(
         spark_rows(running.current_state(spark, changes, ["movie_id"], second)), spark_rows(from_log)
     )
+
+
+def test_a_single_file_is_worked_out_in_many_tasks(spark):
+    rows = running.one_file(spark.range(0, 100, 1, 5))
+    assert rows.rdd.getNumPartitions() == 1 and rows.count() == 100
+    assert "Coalesce" not in rows._jdf.queryExecution().executedPlan().toString()
