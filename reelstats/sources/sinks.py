@@ -11,7 +11,7 @@ when their count is bounded, which lets Spark prune partitions at run time).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 INGESTED_SCHEMA = (
     "line_no BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts STRING, file_name STRING"
@@ -40,7 +40,11 @@ def table_exists(spark: SparkSession, folder: str, schema: str) -> bool:
 
 
 def append_new_keys(spark: SparkSession, rows: DataFrame, folder: str, schema: str) -> None:
-    """Append the rows of ``rows`` whose (file_name, line_no) is not yet in ``folder``."""
+    """Append the rows of ``rows`` whose (file_name, line_no) is not yet in ``folder``.
+
+    The lines of a delivered file are brought together before they are written.  Else every task
+    would write a file of its own into the partition of every delivered file.  Spark splits large ones.
+    """
     fresh = rows
     if table_exists(spark, folder, schema):
         files = rows.select("file_name").distinct()
@@ -50,4 +54,5 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, folder: str, schema: s
             .select(*KEYS)
         )
         fresh = rows.join(present, KEYS, "left_anti")
-    fresh.write.mode("append").partitionBy("file_name").parquet(folder)
+    together = fresh.hint("rebalance", F.col("file_name"))
+    together.write.mode("append").partitionBy("file_name").parquet(folder)

@@ -127,3 +127,18 @@ def test_export_writes_few_files_from_many_partitions(spark, tiny_dir, tmp_path)
     ratings = load_tables(spark, tiny_dir).ratings.repartition(40)
     years = batch.export_ratings_by_year(spark, ratings, str(tmp_path / "years")).count()
     assert len(list((tmp_path / "years").rglob("part-*.parquet"))) <= 2 * years
+
+
+def test_lines_of_a_delivered_file_are_written_together(spark):
+    from pathlib import Path
+
+    from reelstats.sources import sinks
+
+    folder = tempfile.mkdtemp(prefix="lines-") + "/quarantine"
+    rows = spark.range(0, 300, 1, 6).selectExpr(
+        "id AS line_no", "'x' AS line", "'bad' AS reason", "concat('f', id % 3) AS file_name"
+    )
+    for _ in range(2):  # the second time adds nothing
+        sinks.append_new_keys(spark, rows, folder, sinks.QUARANTINE_SCHEMA)
+        assert len(list(Path(folder).glob("file_name=*/part-*.parquet"))) == 3
+        assert sinks.read_keyed(spark, folder, sinks.QUARANTINE_SCHEMA).count() == 300
