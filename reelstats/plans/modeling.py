@@ -50,8 +50,9 @@ def genre_vector(values: DataFrame, key: str, slots: DataFrame, n_slots: int) ->
 # Ratings on the star scale used to fit models.
 MIN_STAR, MAX_STAR = 0.5, 5.0
 BIAS_REGULARISATION = 10.0
-# Stop when the residual norm is below this; the system's eigenvalues are at
-# least the regularisation, so every bias is then within 5e-5 of the exact one.
+# Stop when no residual is above this.  In each of the normal equations the diagonal exceeds
+# all else together by the regularisation, so the largest error of a bias is at most the largest
+# residual divided by it: 5e-5, however many users and movies there are.
 BIAS_RESIDUAL_TOLERANCE = 5e-4
 MAX_SOLVER_ITERATIONS = 200
 INT_LIMIT = 2**31 - 1
@@ -74,37 +75,19 @@ def _pair_table(ratings: DataFrame) -> DataFrame:
     return pairs.checkpoint()
 
 
-def _side(pairs: DataFrame, key: str, kind: str, mu: float, lam: float) -> DataFrame:
+def _side(pairs: DataFrame, key: str, mu: float, lam: float) -> DataFrame:
+    """``key, diag, b``: diagonal and right-hand side of the normal equations."""
     return pairs.groupBy(key).agg(F.sum("s").alias("s"), F.sum("c").alias("n")).select(
-        F.lit(kind).alias("kind"),
-        F.col(key).alias("id"),
-        (F.col("n") + F.lit(lam)).alias("diag"),
-        (F.col("s") - F.col("n") * F.lit(mu)).alias("b"),
+        key, (F.col("n") + F.lit(lam)).alias("diag"), (F.col("s") - F.col("n") * F.lit(mu)).alias("b")
     )
 
 
-def _matvec(
-    pairs_by_movie: DataFrame, pairs_by_user: DataFrame, vec: DataFrame, column: str
-) -> DataFrame:
-    """``kind, id, off``: the off-diagonal part of the normal matrix times ``vec[column]``.
+def _across(pairs: DataFrame, values: DataFrame, key: str, other: str) -> DataFrame:
+    """``other, off``: the sum of ``v`` over the ratings of each user's movies or movie's users.
 
-    The pair table comes in two copies, hash-partitioned by movie and by user,
-    so each join moves only the vector side; each product direction shuffles
-    the pair table once, for its aggregation.
+    ``values`` has ``key, v``.
     """
-    by_movie = vec.where(F.col("kind") == "movie").select(
-        F.col("id").alias("movie_id"), F.col(column).alias("v")
-    )
-    by_user = vec.where(F.col("kind") == "user").select(
-        F.col("id").alias("user_id"), F.col(column).alias("v")
-    )
-    to_users = pairs_by_movie.join(by_movie, "movie_id").groupBy("user_id").agg(
-        F.sum(F.col("c") * F.col("v")).alias("off")
-    ).select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "off")
-    to_movies = pairs_by_user.join(by_user, "user_id").groupBy("movie_id").agg(
-        F.sum(F.col("c") * F.col("v")).alias("off")
-    ).select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "off")
-    return to_users.unionByName(to_movies)
+    return pairs.join(values, key).groupBy(other).agg(F.sum(F.col("c") * F.col("v")).alias("off"))
 
 
 def rating_baseline_biases(
@@ -116,65 +99,72 @@ def rating_baseline_biases(
     """Global mean and the regularised user and movie biases that minimise the squared error.
 
     Minimises ``sum (r - mu - b_u - b_m)^2 + reg * (sum b_u^2 + sum b_m^2)``
-    over star-scale ratings by Jacobi-preconditioned conjugate gradient on the
-    normal equations.  The vectors live in a DataFrame with one row per user
-    and movie; each iteration joins the pair table twice and checkpoints the
-    result to the shared checkpoint folder, so the lineage stays one step long.
+    over star-scale ratings.  Given the users' biases, each movie's follows at
+    once, so only the users' are sought, by Jacobi-preconditioned conjugate
+    gradient on what is left of the normal equations.  This takes about half
+    the iterations that both together would.  Each one joins the pair table
+    twice and checkpoints the result to the shared checkpoint folder, so the
+    lineage stays one step long.
     Raises ``RuntimeError`` if the tolerance is not reached in ``max_iterations``.
     Returns ``kind, id, bias``.
     """
     spark = ratings.sparkSession
     shared_dir(spark)
     pairs = _pair_table(ratings)
-    pairs_by_movie = pairs.repartition("movie_id").checkpoint()
-    pairs_by_user = pairs.repartition("user_id").checkpoint()
     totals = pairs.agg(F.sum("s").alias("s"), F.sum("c").alias("c")).first()
     if not totals["c"]:
         return spark.createDataFrame([], "kind STRING, id BIGINT, bias DOUBLE")
     mu = totals["s"] / totals["c"]
     lam = float(regularisation)
-    system = _side(pairs, "user_id", "user", mu, lam).unionByName(
-        _side(pairs, "movie_id", "movie", mu, lam)
+    movies = _side(pairs, "movie_id", mu, lam).checkpoint()
+    own = movies.select("movie_id", (F.col("b") / F.col("diag")).alias("v"))
+    # x = 0, r = b less what the movies explain, p = r / diag
+    r = F.col("b") - F.col("off")
+    state = (
+        _side(pairs, "user_id", mu, lam)
+        .join(_across(pairs, own, "movie_id", "user_id"), "user_id")
+        .select("user_id", "diag", F.lit(0.0).alias("x"), r.alias("r"), (r / F.col("diag")).alias("p"))
+        .checkpoint()
     )
-    # x = 0, r = b, z = r / diag, p = z
-    state = system.select(
-        "kind", "id", "diag",
-        F.lit(0.0).alias("x"),
-        F.col("b").alias("r"),
-        (F.col("b") / F.col("diag")).alias("p"),
-    ).checkpoint()
-    rz, rr = state.agg(F.sum(F.col("r") * F.col("r") / F.col("diag")), F.sum(F.col("r") ** 2)).first()
+    rz, worst = state.agg(F.sum(F.col("r") ** 2 / F.col("diag")), F.max(F.abs("r"))).first()
     for _ in range(max_iterations):
-        if rr ** 0.5 < tolerance:
+        if worst < tolerance:
             break
+        step = _across(pairs, state.select("user_id", F.col("p").alias("v")), "user_id", "movie_id")
+        through = step.join(movies, "movie_id").select("movie_id", (F.col("off") / F.col("diag")).alias("v"))
         product = (
-            state.join(_matvec(pairs_by_movie, pairs_by_user, state, "p"), ["kind", "id"], "left")
-            .withColumn("ap", F.col("diag") * F.col("p") + F.coalesce(F.col("off"), F.lit(0.0)))
+            state.join(_across(pairs, through, "movie_id", "user_id"), "user_id")
+            .withColumn("ap", F.col("diag") * F.col("p") - F.col("off"))
             .drop("off")
             .checkpoint()
         )
         alpha = rz / product.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
         r_next = F.col("r") - F.lit(alpha) * F.col("ap")
-        rz_next, rr = product.agg(
-            F.sum(r_next * r_next / F.col("diag")), F.sum(r_next * r_next)
+        rz_next, worst = product.agg(
+            F.sum(r_next * r_next / F.col("diag")), F.max(F.abs(r_next))
         ).first()
         beta = rz_next / rz
         rz = rz_next
         state = product.select(
-            "kind",
-            "id",
+            "user_id",
             "diag",
             (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
             r_next.alias("r"),
             (r_next / F.col("diag") + F.lit(beta) * F.col("p")).alias("p"),
         )
-    if rr ** 0.5 >= tolerance:
+    if worst >= tolerance:
         raise RuntimeError(f"biases did not converge in {max_iterations} iterations")
-    biases = state.select("kind", "id", F.col("x").alias("bias"))
+    given = _across(pairs, state.select("user_id", F.col("x").alias("v")), "user_id", "movie_id")
+    of_movies = movies.join(given, "movie_id").select(
+        F.lit("movie").alias("kind"),
+        F.col("movie_id").alias("id"),
+        ((F.col("b") - F.col("off")) / F.col("diag")).alias("bias"),
+    )
+    of_users = state.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), F.col("x").alias("bias"))
     overall = spark.range(1).select(
         F.lit("global").alias("kind"), F.lit(0).cast("bigint").alias("id"), F.lit(mu).alias("bias")
     )
-    return overall.unionByName(biases)
+    return overall.unionByName(of_users).unionByName(of_movies)
 
 
 def dense_index(df: DataFrame, column: str, index: str) -> DataFrame:

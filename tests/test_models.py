@@ -193,3 +193,9 @@ def test_an_impossible_rating_does_not_change_clusters(spark, tiny_dir):
     spoiled = t.ratings.unionByName(one.withColumn("rating", F.lit(45.0)))
     plain = modeling.user_taste_clusters(t.ratings, t.movies).collect()
     assert sorted(plain) == sorted(modeling.user_taste_clusters(spoiled, t.movies).collect())
+
+
+def test_biases_converge_in_few_iterations(spark, tiny_dir):
+    few = modeling.rating_baseline_biases(load_tables(spark, tiny_dir).ratings, max_iterations=4)
+    exact = _direct_biases(tiny_dir)
+    assert max(abs(r["bias"] - exact[r["kind"], r["id"]]) for r in few.collect()) <= 1e-4
