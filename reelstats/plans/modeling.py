@@ -358,16 +358,19 @@ def user_taste_clusters(
 HOLDOUT_BUCKETS = 5
 
 
-def holdout_split(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Deterministic 80/20 split by a hash of each row's content."""
+def with_holdout(ratings: DataFrame) -> DataFrame:
+    """Star ratings with ``held_out``, true for a fifth of them by a hash of each row's content."""
     bucket = F.pmod(
         F.xxhash64("user_id", "movie_id", "rating", "ts", "file_name", "loaded_at"),
         F.lit(HOLDOUT_BUCKETS),
     )
-    tagged = star_ratings(ratings).withColumn("_bucket", bucket)
-    train = tagged.where(F.col("_bucket") != 0).drop("_bucket")
-    test = tagged.where(F.col("_bucket") == 0).drop("_bucket")
-    return train, test
+    return star_ratings(ratings).withColumn("held_out", bucket == 0)
+
+
+def holdout_split(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deterministic 80/20 split by :func:`with_holdout`."""
+    tagged = with_holdout(ratings)
+    return tagged.where("not held_out").drop("held_out"), tagged.where("held_out").drop("held_out")
 
 
 def _damped_means(train: DataFrame) -> tuple[float, DataFrame, DataFrame]:
@@ -413,6 +416,7 @@ def _features(
         .join(profile, "user_id", "left")
         .join(genre_flags, "movie_id", "left")
         .select(
+            "held_out",
             "rating",
             F.lit(mu).alias("mu"),
             F.coalesce("b_m", F.lit(0.0)).alias("b_m"),
@@ -439,19 +443,20 @@ def rating_prediction_model(
     model and of the global-mean predictor, and the row counts of each part.
     """
     shared_dir(ratings.sparkSession)
-    train, test = holdout_split(ratings)
+    train, _ = holdout_split(ratings)
     mu, movie_bias, user_bias = _damped_means(train)
     profile = user_profile(users, occupations)
     listed = movies.select("movie_id", F.explode(split_genres("genres")).alias("genre")).distinct()
     slots, n_slots = genre_slots(listed)
     genre_flags = genre_vector(listed.withColumn("value", F.lit(1.0)), "movie_id", slots, n_slots)
-    # Fitting and both evaluations read the features, so they are joined once.
-    train_x = _features(train, mu, movie_bias, user_bias, profile, genre_flags, n_slots).checkpoint()
-    test_x = _features(test, mu, movie_bias, user_bias, profile, genre_flags, n_slots).checkpoint()
+    # Fitting and both evaluations read the features, so they are joined once, for both parts together.
+    rows = with_holdout(ratings)
+    features = _features(rows, mu, movie_bias, user_bias, profile, genre_flags, n_slots).checkpoint()
+    train_x, test_x = features.where("not held_out"), features.where("held_out")
     categorical = ["gender", "age_group", "occupation"]
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical
-    ]
+    indexer = StringIndexer(
+        inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in categorical],
         outputCols=[f"{c}_vec" for c in categorical],
@@ -465,7 +470,7 @@ def rating_prediction_model(
     regression = LinearRegression(
         featuresCol="features", labelCol="rating", regParam=0.01, elasticNetParam=0.0
     )
-    model = Pipeline(stages=[*indexers, encoder, assembler, scaler, regression]).fit(train_x)
+    model = Pipeline(stages=[indexer, encoder, assembler, scaler, regression]).fit(train_x)
     scored = model.transform(test_x)
     evaluator = RegressionEvaluator(labelCol="rating", predictionCol="prediction", metricName="rmse")
     rmse_model = evaluator.evaluate(scored)

@@ -199,3 +199,10 @@ def test_biases_converge_in_few_iterations(spark, tiny_dir):
     few = modeling.rating_baseline_biases(load_tables(spark, tiny_dir).ratings, max_iterations=4)
     exact = _direct_biases(tiny_dir)
     assert max(abs(r["bias"] - exact[r["kind"], r["id"]]) for r in few.collect()) <= 1e-4
+
+
+def test_held_out_ratings_are_marked_in_one_table(spark, tiny_dir):
+    ratings = load_tables(spark, tiny_dir).ratings
+    marked = dict(modeling.with_holdout(ratings).groupBy("held_out").count().collect())
+    train, test = modeling.holdout_split(ratings)
+    assert marked == {False: train.count(), True: test.count()}
