@@ -52,8 +52,8 @@ MIN_STAR, MAX_STAR = 0.5, 5.0
 BIAS_REGULARISATION = 10.0
 # Stop when no residual is above this.  In each of the normal equations the diagonal exceeds
 # all else together by the regularisation, so the largest error of a bias is at most the largest
-# residual divided by it: 5e-5, however many users and movies there are.
-BIAS_RESIDUAL_TOLERANCE = 5e-4
+# residual divided by it: 5e-6, however many users and movies there are.
+BIAS_RESIDUAL_TOLERANCE = 5e-5
 MAX_SOLVER_ITERATIONS = 200
 INT_LIMIT = 2**31 - 1
 
