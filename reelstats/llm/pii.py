@@ -35,6 +35,7 @@ MIN_CONTEXTS = 3  # different surroundings of a value in whose documents a term
 DISCLOSURE = 0.8  # normalised mutual information, 1 for a term that never stands elsewhere
 LETTER = r"[\p{L}\p{N}_]"
 WORD = LETTER + "{2,}"
+SLOTS = 1 << 20  # hashes that tell most other words from the terms looked for
 
 
 def spans_of(text: Column, pattern: Column) -> Column:
@@ -96,6 +97,22 @@ def discloses(n: int) -> Column:
     return information >= DISCLOSURE * -F.log2(F.col("together") / F.lit(n + 1.0))
 
 
+def likely_terms(docs: DataFrame, terms: DataFrame, *kept: str) -> DataFrame:
+    """``kept`` columns and ``term`` for each different word of a text that may be among ``terms``.
+
+    Words are told apart by one of SLOTS hashes, so a few others stay.  However many terms there
+    are, the hashes fit into every task: only words that pass need to meet the terms themselves.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
+    slot = F.pmod(F.xxhash64("term"), F.lit(SLOTS)).alias("slot")
+    return (
+        docs.select(*kept, F.explode(words).alias("term"))
+        .select("*", slot)
+        .join(F.broadcast(terms.select(slot).distinct()), "slot", "left_semi")
+        .drop("slot")
+    )
+
+
 def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Terms (``term``, in lower case) that disclose a protected value.
 
@@ -145,13 +162,7 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
         .drop("with_term"),
         "pii-candidates",
     )
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
-    with_term = (
-        docs.select(F.explode(words).alias("term"))
-        .join(candidates.select("term").distinct(), "term")
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-    )
+    with_term = likely_terms(docs, candidates).groupBy("term").agg(F.count("*").alias("with_term"))
     revealing = candidates.join(with_term, "term").where(discloses(n)).select("term").distinct()
     return stored(revealing, "pii-terms")
 
@@ -176,9 +187,8 @@ def find_personal_data(
     some = F.size(F.flatten(F.array(*KINDS))) > 0
     terms = revealing_terms(spans.where(some), texts)
 
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
     hits = stored(
-        texts.select("id", F.explode(words).alias("term"))
+        likely_terms(texts, terms, "id")
         .join(terms, "term")
         .groupBy("id")
         .agg(F.sort_array(F.collect_set("term")).alias("terms")),

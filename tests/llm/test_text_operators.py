@@ -179,6 +179,21 @@ def test_terms_are_counted_over_whole_documents(spark):
     assert listed[14] == "term:0:2,term:6:12"
 
 
+def test_few_words_are_shuffled_to_find_terms(spark):
+    made = [(i, f"Zorblatt {w} {i}th here") for i, w in enumerate(WORDS)]  # a made-up name
+    table = spark.createDataFrame(made, "id long, text string")
+    terms = spark.createDataFrame([("zorblatt",), ("boats",)], "term string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many terms
+    try:
+        likely = pii.likely_terms(table, terms, "id")
+        assert "SortMergeJoin" not in likely._jdf.queryExecution().executedPlan().toString()
+        found = {tuple(r) for r in likely.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == {(i, "zorblatt") for i in range(len(WORDS))} | {(WORDS.index("boats"), "boats")}
+
+
 def test_mix_goes_on_past_a_document_that_is_too_long(spark):
     made = [(i, "word " * (5000 if i == 0 else 10)) for i in range(1001)]
     table = spark.createDataFrame(made, "doc_id long, text string").withColumn("source", F.lit("a"))
