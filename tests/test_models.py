@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from conftest import duck
@@ -104,6 +105,17 @@ def test_similarity_matches_reference_sql_for_any_blocking(spark, odd_dir, monke
     assert_same_rows(spark_rows(got), expected)
 
 
+def test_two_strips_of_movies_are_multiplied_once_for_both():
+    from reelstats.plans import similarity
+
+    rows = [(u, m, 1.0 + (u * m) % 5) for u in range(6) for m in range(9)]
+    rated = pd.DataFrame(rows, columns=["user_id", "movie_id", "x"])
+    strips = rated.assign(own=rated["movie_id"] < 4)
+    found = pd.concat(similarity._make_nearest(2, 3, 4, 5)(iter([strips])))
+    assert found.groupby("movie_id").size().to_dict() == dict.fromkeys(range(9), 2)
+    assert ((found["movie_id"] < 4) != (found["other_movie_id"] < 4)).all()
+
+
 def test_only_nearest_movies_leave_a_similarity_task(spark, monkeypatch):
     from reelstats.plans import similarity
 
