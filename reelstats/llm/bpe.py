@@ -19,12 +19,12 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.chunks import CachedEncoder
+from reelstats.llm.chunks import CachedEncoder, in_batches
 
 # The split pattern of the byte-level vocabulary.
 PIECE = regex.compile(
@@ -42,7 +42,9 @@ def byte_letters() -> dict[int, str]:
 def distinct_sorted(lists: list[np.ndarray]) -> np.ndarray:
     """The distinct numbers of all lists, ascending."""
     joined = np.sort(np.concatenate(lists))
-    return joined[np.diff(joined, prepend=-1) != 0]
+    first = np.ones(len(joined), dtype=bool)
+    np.not_equal(joined[1:], joined[:-1], out=first[1:])
+    return joined[first]
 
 
 class PairIndexEncoder(CachedEncoder):
@@ -54,7 +56,7 @@ class PairIndexEncoder(CachedEncoder):
             spec = json.load(file)
         vocab = spec["model"]["vocab"]
         letters = byte_letters()
-        self.of_byte = np.array([vocab[letters[b]] for b in range(256)], dtype=np.int64)
+        self.of_byte = np.array([vocab[letters[b]] for b in range(256)], dtype=np.int32)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = re.compile(
             "(" + ("|".join(map(re.escape, sorted(self.special, key=len)[::-1])) or "(?!)") + ")"
@@ -69,7 +71,7 @@ class PairIndexEncoder(CachedEncoder):
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair, or -1."""
-        keys = (left << 32) | right
+        keys = (left.astype(np.int64) << 32) | right
         at = np.minimum(np.searchsorted(self.sorted_keys, keys), len(self.sorted_keys) - 1)
         return np.where(self.sorted_keys[at] == keys, self.rank_order[at], -1)
 
@@ -81,9 +83,9 @@ class PairIndexEncoder(CachedEncoder):
         ends = np.cumsum(lengths)
         symbols = self.of_byte[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
         n = len(symbols)
-        after = np.arange(1, n + 1)
+        after = np.arange(1, n + 1, dtype=np.int32)
         after[ends - 1] = -1
-        before = np.arange(-1, n - 1)
+        before = np.arange(-1, n - 1, dtype=np.int32)
         before[ends - lengths] = -1
 
         index: dict[int, list[np.ndarray]] = {}
@@ -98,7 +100,7 @@ class PairIndexEncoder(CachedEncoder):
                 return
             order = np.argsort(ranks, kind="stable")
             positions, ranks = positions[order], ranks[order]
-            starts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+            starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()]
             for a, b in zip(starts, [*starts[1:], len(ranks)]):
                 rank = int(ranks[a])
                 if rank not in index:
@@ -106,7 +108,7 @@ class PairIndexEncoder(CachedEncoder):
                     heapq.heappush(active, rank)
                 index[rank].append(positions[a:b])
 
-        add(np.flatnonzero(after >= 0))
+        add(np.flatnonzero(after >= 0).astype(np.int32))
         while active:
             rank = heapq.heappop(active)
             lists = index.pop(rank)
@@ -195,6 +197,21 @@ def decoder(path: str) -> Decoder:
     return Decoder(path)
 
 
+def encode_rows(rows: Iterator[pa.RecordBatch], tokenizer_path: str) -> Iterator[pa.RecordBatch]:
+    """``id`` and ``ids`` of rows with ``id`` and ``text``, in batches of bounded size."""
+    bpe = encoder(tokenizer_path)
+    try:
+        for batch in rows:
+            start = 0
+            for texts in in_batches(text.as_py() for text in batch["text"]):
+                ids = pa.array(bpe.encode(texts), pa.binary())
+                same_rows = batch["id"].slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays([same_rows, ids], ["id", "ids"])
+                start += len(texts)
+    finally:
+        bpe.cache.clear()  # the worker goes on to other tasks, which need the memory
+
+
 def encode_documents(
     docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -203,19 +220,10 @@ def encode_documents(
     One row per input row; a null or empty text has no ids.  The strings of special
     tokens become those tokens, and none is added.  Other columns are left out.
     """
-
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = encoder(tokenizer_path)
-        try:
-            for frame in frames:
-                yield pd.DataFrame({"id": frame["id"], "ids": bpe.encode_all(frame["text"])})
-        finally:
-            bpe.cache.clear()  # the worker goes on to other tasks, which need the memory
-
     kind = docs.schema[id_col].dataType.simpleString()
     return (
         docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-        .mapInPandas(encode, f"id {kind}, ids binary")
+        .mapInArrow(lambda rows: encode_rows(rows, tokenizer_path), f"id {kind}, ids binary")
         .withColumnRenamed("id", id_col)
     )
 
@@ -225,10 +233,12 @@ def decode_documents(
 ) -> DataFrame:
     """``encoded`` with ``text_col``, the text its packed ids stand for; null ids give null."""
 
-    @F.pandas_udf("string")
-    def text_of(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def text_of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = decoder(tokenizer_path)
         for column in columns:
-            yield column.map(bpe.decode, na_action="ignore")
+            for part in in_batches(ids.as_py() for ids in column):
+                texts = [None if ids is None else bpe.decode(ids) for ids in part]
+                yield pa.array(texts, pa.string())
 
     return encoded.withColumn(text_col, text_of(ids_col))

@@ -13,12 +13,14 @@ CACHE_ENTRIES = 400_000  # chunks a worker remembers before it starts afresh
 BATCH_CHARS = 3_000_000  # characters whose new chunks are encoded together
 
 
-def in_batches(texts: Iterable[str], limit: int = BATCH_CHARS) -> Iterator[list[str]]:
-    """Consecutive texts in lists of about ``limit`` characters."""
+def in_batches[T: str | bytes | None](
+    texts: Iterable[T], limit: int = BATCH_CHARS
+) -> Iterator[list[T]]:
+    """Consecutive texts or packed ids in lists of about ``limit`` characters or bytes."""
     batch, size = [], 0
     for text in texts:
         batch.append(text)
-        size += len(text)
+        size += len(text or "")
         if size >= limit:
             yield batch
             batch, size = [], 0

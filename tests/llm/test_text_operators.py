@@ -6,11 +6,12 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelstats.llm import bpe, mixing, pii, repeats, simhash, token_files, toxicity
+from reelstats.llm import bpe, chunks, mixing, pii, repeats, simhash, token_files, toxicity
 from reelstats.llm.elias_fano import EliasFano
 
 SCHEMA = "doc_id long, text string, source string, id string, ids string, n int"
@@ -56,6 +57,21 @@ def test_bpe_agrees_with_the_tokenizers_library_and_decodes_back(docs, no_docs,
     assert bpe.encode_documents(no_docs, path).count() == 0
 
 
+def test_bpe_holds_the_ids_of_few_long_texts_at_once():
+    path = tokenizer_file("byte_bpe_50k.json")
+    long = "stone " * (chunks.BATCH_CHARS // 6)
+    rows = pa.RecordBatch.from_pydict({"id": range(5), "text": [long, "", long, "boat", long]})
+    parts = list(bpe.encode_rows(iter([rows]), path))
+    assert [part["id"].to_pylist() for part in parts] == [[0], [1, 2], [3, 4]]
+    ids = [row["ids"] for part in parts for row in part.to_pylist()]
+    assert ids[0] == ids[2] == ids[4]
+    assert [bpe.decoder(path).decode(i) for i in ids[:4]] == [long, "", long, "boat"]
+
+
+def test_packed_ids_are_cut_into_batches_with_nulls_among_them():
+    assert list(chunks.in_batches([b"ab", None, b"cd", b"e"], 2)) == [[b"ab"], [None, b"cd"], [b"e"]]
+
+
 def test_token_files_give_back_ids_in_document_order(spark, docs, no_docs, texts, tmp_path):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
